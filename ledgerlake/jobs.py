@@ -20,9 +20,13 @@ from ledgerlake.functions import encoding as enc
 from ledgerlake.functions.jsondecode import decode_call
 from ledgerlake.operators import blocks as blk
 from ledgerlake.operators import chain, gaps, names, tokens, transactions, transfers
-from ledgerlake.plans.derive import Derivation, derivation
-from ledgerlake.session import ship_library
-from ledgerlake.sources.exports import Sources, distinct_blocks, read_blocks, read_export
+from ledgerlake import schemas
+from ledgerlake.plans import exports, loads
+from ledgerlake.plans.derive import DEFAULT_RANGE_WIDTH, Derivation, derivation
+from ledgerlake.plans.store import DEFAULT_BUCKET_SIZE, TableStore
+from ledgerlake.session import ship_library, work_dir
+from ledgerlake.sources.exports import Sources, distinct_blocks, read_blocks, read_export, table_path
+from ledgerlake.streaming.index import arrival_stream, run_index
 
 
 def _prepare(spark: SparkSession) -> None:
@@ -415,3 +419,199 @@ def _utc_day(col: str):
     day_micros = F.lit(86_400_000_000)
     return F.date_from_unix_date(((micros - F.pmod(micros, day_micros)) / day_micros).cast("int"))
 
+
+
+# -- stored tables: loads, maintenance and exports ----------------------------------------
+def new_store(spark: SparkSession, purpose: str, bucket_size: int = DEFAULT_BUCKET_SIZE) -> TableStore:
+    """An empty table store in a fresh folder under the shared checkpoint root."""
+    _prepare(spark)
+    location = work_dir(spark, purpose)
+    database = "ll_" + location.rsplit("-", 1)[-1]
+    return TableStore(spark, database, location, bucket_size).create()
+
+
+def backfill_range(
+    spark: SparkSession, data_dir: str, lo: int = 0, hi: int = -1, skip_empty: bool = False
+) -> DataFrame:
+    """Load the five tables from a height range of the export; rows stored per table."""
+    store = new_store(spark, "backfill")
+    loads.backfill(spark, data_dir, store, lo, hi, skip_empty)
+    return loads.table_rows(store)
+
+
+def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows written and rows per second per table, observed during one backfill."""
+    store = new_store(spark, "ingest")
+    return loads.ingest_metrics(spark, data_dir, store)
+
+
+def rollback_range(spark: SparkSession, data_dir: str, lo: int | None = None, hi: int = -1) -> DataFrame:
+    """Backfill, then delete ``lo <= height <= hi`` from all five tables.
+
+    Without ``lo``, the upper half of the stored heights is rolled back.
+    """
+    store = new_store(spark, "rollback")
+    loads.backfill(spark, data_dir, store)
+    if lo is None:
+        bounds = store.heights().agg(F.min("h"), F.max("h")).collect()[0]
+        lo = 0 if bounds[0] is None else (int(bounds[0]) + int(bounds[1])) // 2
+    return loads.rollback(store, lo, hi)
+
+
+def reindex_and_publish(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
+    """Rebuild into a new generation; switch the stable names only when it is complete."""
+    _prepare(spark)
+    root = work_dir(spark, "generations")
+    prefix = prefix or "ll_pub_" + root.rsplit("-", 1)[-1]
+    return loads.reindex_and_publish(spark, data_dir, root, prefix, DEFAULT_BUCKET_SIZE)
+
+
+def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each arrival's block row in seq order; the first write of an id wins.
+
+    Returns per id the stored height, the first seq that wrote it and how many
+    later arrivals conflicted with it.
+    """
+    _prepare(spark)
+    arrivals = read_export(spark, data_dir, "block_arrivals").dropDuplicates(["seq"])
+    sources = Sources(spark, data_dir)
+    rows = blk.block_rows(distinct_blocks(arrivals.drop("seq")), sources.name_states(), DEFAULT_RANGE_WIDTH)
+    by_arrival = arrivals.select("seq", enc.base58(F.col("hash")).alias("id")).join(rows, "id")
+    store = new_store(spark, "insert")
+    conflicts = store.insert_if_absent("block", by_arrival, order=["seq"])
+    first_seq = by_arrival.groupBy("id").agg(F.min("seq").alias("seq"))
+    stored = store.read("block").select("id", "no")
+    return (
+        stored.join(first_seq, "id")
+        .join(conflicts, "id", "left")
+        .select("id", "no", "seq", F.coalesce("conflicts", F.lit(0)).cast("long").alias("conflicts"))
+    )
+
+
+def upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each arrival's name rows in seq order; the last write of an id wins."""
+    _prepare(spark)
+    arrivals = read_export(spark, data_dir, "block_arrivals").dropDuplicates(["seq"])
+    sources = Sources(spark, data_dir)
+    txs = transactions.decoded_txs(transactions.flatten_txs(arrivals, carry=("seq",)))
+    rows = names.name_rows(txs, sources.name_states(), DEFAULT_RANGE_WIDTH, per=("seq",))
+    store = new_store(spark, "upsert")
+    store.upsert("name", rows, order=["seq"], compare_stored=False)
+    last_seq = rows.groupBy("id").agg(F.max("seq").alias("seq"))
+    return store.read("name").join(last_seq, "id").select("id", "name", "address", "blockno", "tx", "seq")
+
+
+def export_documents(spark: SparkSession, data_dir: str, table: str = "tx") -> DataFrame:
+    """Write a derived table as chunked JSON documents and read them back."""
+    rows = _derivation(spark, data_dir).table(table)
+    path = work_dir(spark, f"documents-{table}")
+    exports.write_documents(table, rows, path)
+    return exports.read_documents(spark, path)
+
+
+def export_jdbc(spark: SparkSession, data_dir: str, table: str = "tx", url: str | None = None) -> DataFrame:
+    """Write a derived table to a SQL database in batches and read it back.
+
+    Without ``url`` the database is an embedded Derby database in a fresh
+    folder, which only this process can open.
+    """
+    rows = _derivation(spark, data_dir).table(table)
+    if url is None:
+        url = f"jdbc:derby:{work_dir(spark, 'jdbc').replace('file:', '')}/db;create=true"
+    exports.write_jdbc(spark, rows, table, url)
+    return exports.read_jdbc(spark, url, table, table.upper())
+
+
+# -- the streaming index ------------------------------------------------------------------
+def _stream(spark: SparkSession, data_dir: str, purpose: str, **kwargs):
+    store = new_store(spark, purpose)
+    checkpoint = work_dir(spark, f"{purpose}-checkpoint")
+    indexer = run_index(spark, data_dir, store, checkpoint, **kwargs)
+    return store, indexer
+
+
+def stream_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the arrival log into the five tables; final rows per table."""
+    store, _ = _stream(spark, data_dir, "stream")
+    return loads.table_rows(store)
+
+
+def stream_bounded_index(spark: SparkSession, data_dir: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """Stream only the height window [lo, hi]; stops at the first arrival above hi.
+
+    Without a window, the middle half of the arrival log's height range is used.
+    """
+    _prepare(spark)
+    if lo is None or hi is None:
+        b = read_export(spark, data_dir, "block_arrivals").agg(F.min("header.block_no"), F.max("header.block_no")).collect()[0]
+        first, last = int(b[0]), int(b[1])
+        span = last - first
+        lo = first + span // 4 if lo is None else lo
+        hi = first + (3 * span) // 4 if hi is None else hi
+    store, _ = _stream(spark, data_dir, "bounded", lo=lo, hi=hi)
+    return loads.table_rows(store)
+
+
+def stream_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Block rows the streaming index filled from the export rather than from arrivals."""
+    store, _ = _stream(spark, data_dir, "gapfill")
+    alive = chain.survivors(chain.arrival_keys(read_export(spark, data_dir, "block_arrivals"))).select(F.col("h").alias("no"))
+    return store.read("block").select("id", "no").join(alive, "no", "left_anti").select("id", "no")
+
+
+def stream_reorg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals retracted by a later, lower arrival, applied by the streaming index."""
+    _stream(spark, data_dir, "reorg")
+    return chain.retractions(read_export(spark, data_dir, "block_arrivals"))
+
+
+def block_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the arrival log as a stream; every arrival as delivered, with seq order kept."""
+    _prepare(spark)
+    out = work_dir(spark, "arrivals")
+    stream = arrival_stream(spark, table_path(data_dir, "block_arrivals"))
+    rows = stream.select(
+        "seq",
+        enc.base58(F.col("hash")).alias("hash"),
+        F.col("header.block_no").alias("no"),
+        blk.tx_count().alias("txs"),
+    )
+    query = (
+        rows.writeStream.format("parquet")
+        .option("path", f"{out}/rows")
+        .option("checkpointLocation", f"{out}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/rows").dropDuplicates(["seq"])
+
+
+def stream_batch_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the streamed tables with a batch load of the block set the stream settles on."""
+    store, _ = _stream(spark, data_dir, "equivalence")
+    arrivals = read_export(spark, data_dir, "block_arrivals").dropDuplicates(["seq"])
+    keys = chain.arrival_keys(arrivals)
+    alive = chain.survivors(keys)
+    top = alive.join(keys.groupBy().agg(F.max("seq").alias("seq")), "seq").select("h").collect()
+    survivors = arrivals.join(alive.select("seq"), "seq", "left_semi").drop("seq")
+    if top:
+        fills = distinct_blocks(read_blocks(spark, data_dir, 0, int(top[0][0]) - 1))
+        covered = alive.select(F.col("h").alias("covered")).distinct()
+        fills = fills.join(covered, fills["header.block_no"] == covered["covered"], "left_anti")
+        blockset = survivors.unionByName(fills)
+    else:
+        blockset = survivors
+    batch_store = new_store(spark, "equivalence-batch")
+    d = Derivation(blockset, Sources(spark, data_dir), DEFAULT_RANGE_WIDTH)
+    try:
+        loads.write_derivation(batch_store, d)
+    finally:
+        d.release()
+    rows = []
+    for table in schemas.TABLES:
+        a = store.read(table)
+        b = batch_store.read(table)
+        diff = a.exceptAll(b).select("id").unionByName(b.exceptAll(a).select("id")).distinct().count()
+        rows.append((table, a.count(), b.count(), diff))
+    return spark.createDataFrame(rows, "table STRING, stream_rows BIGINT, batch_rows BIGINT, differing BIGINT")

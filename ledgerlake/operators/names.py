@@ -114,7 +114,9 @@ def resolved_party_rows(txs: DataFrame, name_states: DataFrame, range_width: int
     return parties.join(table, ["name", "height"], "left")
 
 
-def name_rows(txs: DataFrame, name_states: DataFrame, range_width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
+def name_rows(
+    txs: DataFrame, name_states: DataFrame, range_width: int = DEFAULT_RANGE_WIDTH, per: tuple[str, ...] = ()
+) -> DataFrame:
     """The name table from decoded txs (one row per id, highest height kept).
 
     ``txs`` are the decoded txs of distinct blocks (see
@@ -122,6 +124,8 @@ def name_rows(txs: DataFrame, name_states: DataFrame, range_width: int = DEFAULT
     tx sent to ``chain.name`` gives a row; no receipt is checked.  The name is
     the first call argument; a create records the resolved sender, an update
     its second argument; anything unparsable gives the name ``error``.
+    ``per`` adds grouping columns (such as an arrival's ``seq``), giving one
+    row per id and value of those columns.
     """
     name_txs = txs.where((F.col("type") == 1) & (F.col("recipient") == F.lit(b"chain.name")))
     ok = F.col("call.args_ok") & (F.size("call.args") >= 1)
@@ -129,6 +133,7 @@ def name_rows(txs: DataFrame, name_states: DataFrame, range_width: int = DEFAULT
     is_update = F.col("call.call_name") == "v1updateName"
     ok = ok & ~(is_update & (F.size("call.args") < 2))
     rows = name_txs.select(
+        *per,
         "tx_hash",
         "blockno",
         "account",
@@ -145,7 +150,7 @@ def name_rows(txs: DataFrame, name_states: DataFrame, range_width: int = DEFAULT
         "address",
         F.when(F.col("ok") & F.col("is_create"), F.col("sender_text")).otherwise(F.col("update_address")),
     )
-    latest = rows.groupBy("tx_hash", "name").agg(
+    latest = rows.groupBy("tx_hash", "name", *per).agg(
         F.max_by(F.struct("blockno", "address"), F.col("blockno")).alias("r")
     )
     latest = latest.withColumn("tx", enc.base58(F.col("tx_hash")))
@@ -155,6 +160,7 @@ def name_rows(txs: DataFrame, name_states: DataFrame, range_width: int = DEFAULT
         F.col("r.address").alias("address"),
         F.col("r.blockno").alias("blockno"),
         "tx",
+        *per,
     )
 
 

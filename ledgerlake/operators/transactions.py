@@ -16,18 +16,21 @@ NAME_SERVICE = b"chain.name"
 SYSTEM = b"chain.system"
 
 
-def flatten_txs(blocks: DataFrame) -> DataFrame:
+def flatten_txs(blocks: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per tx of the given (distinct) blocks, with its block's height and time.
 
-    Blocks with a NULL body, NULL tx list or no txs give no rows.
+    Blocks with a NULL body, NULL tx list or no txs give no rows.  ``carry``
+    names block-level columns (such as an arrival's ``seq``) kept on each tx.
     """
     exploded = blocks.select(
+        *carry,
         F.col("hash").alias("block_hash"),
         F.col("header.block_no").alias("blockno"),
         F.col("header.timestamp_ns").alias("timestamp_ns"),
         F.posexplode("body.txs").alias("tx_index", "tx"),
     )
     return exploded.select(
+        *carry,
         "block_hash",
         "blockno",
         "timestamp_ns",

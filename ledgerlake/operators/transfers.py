@@ -101,6 +101,12 @@ def decode_failures(decoded_matched: DataFrame) -> DataFrame:
     )
 
 
-def transfer_counts(transfers: DataFrame) -> DataFrame:
-    """Rows of the token_transfer table per raw tx hash."""
-    return transfers.groupBy("tx_hash").agg(F.count(F.lit(1)).alias("token_transfers"))
+def transfer_counts(decoded_matched: DataFrame) -> DataFrame:
+    """Rows of the token_transfer table per raw tx hash.
+
+    Transfer ids are (tx, ordinal), so the count is the number of distinct
+    ordinals of a tx's usable transfer events; it needs neither the decoded
+    amounts nor the contract's resolved address.
+    """
+    ok = decoded_matched.where(F.col("a.reason").isNull()).select("tx_hash", "ordinal").distinct()
+    return ok.groupBy("tx_hash").agg(F.count(F.lit(1)).alias("token_transfers"))

@@ -23,10 +23,11 @@ DEFAULT_RANGE_WIDTH = names.DEFAULT_RANGE_WIDTH
 class Derivation:
     """Lazily built tables over ``blocks`` (already de-duplicated by hash)."""
 
-    def __init__(self, blocks: DataFrame, sources: Sources, range_width: int = DEFAULT_RANGE_WIDTH):
+    def __init__(self, blocks: DataFrame, sources: Sources, range_width: int = DEFAULT_RANGE_WIDTH, cache: bool = True):
         self.blocks = blocks
         self.sources = sources
         self.range_width = range_width
+        self.cache = cache
         self._persisted: list[DataFrame] = []
 
     @cached_property
@@ -47,12 +48,23 @@ class Derivation:
 
     @cached_property
     def decoded(self) -> DataFrame:
-        return transactions.decoded_txs(self.txs)
+        """Decoded txs; several outputs branch off them, so they are cached on first use.
+
+        The cache is filled by the first job that reads it and shared by every
+        branch of that job: the call payloads are decoded once.
+        """
+        return self._keep(transactions.decoded_txs(self.txs))
 
     @cached_property
     def matched_transfers(self) -> DataFrame:
         matched = transfers.matched_transfer_events(self.decoded, self.receipts, self.events)
-        return transfers.decoded_transfers(matched)
+        return self._keep(transfers.decoded_transfers(matched))
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if self.cache:
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._persisted.append(df)
+        return df
 
     @cached_property
     def transfers_with_hash(self) -> DataFrame:
@@ -64,7 +76,7 @@ class Derivation:
 
     @cached_property
     def tx(self) -> DataFrame:
-        counts = transfers.transfer_counts(self.transfers_with_hash)
+        counts = transfers.transfer_counts(self.matched_transfers)
         return transactions.tx_rows(self.decoded, counts, self.name_states, self.range_width)
 
     @cached_property
@@ -82,18 +94,10 @@ class Derivation:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def persist_shared(self) -> "Derivation":
-        """Keep the decoded txs and transfers for several outputs of one load.
-
-        MEMORY_AND_DISK: a partition lost with an executor is recomputed from
-        its lineage (the export scan), so a load survives executor loss.
-        """
-        for df in (self.decoded, self.transfers_with_hash):
-            df.persist(StorageLevel.MEMORY_AND_DISK)
-            self._persisted.append(df)
-        return self
-
     def release(self) -> None:
+        """Drop the cached intermediates (MEMORY_AND_DISK: a partition lost with
+        an executor is recomputed from the export scan, so caching never makes
+        a job depend on one executor)."""
         for df in self._persisted:
             df.unpersist()
         self._persisted.clear()

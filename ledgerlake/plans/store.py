@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from ledgerlake import schemas
 from ledgerlake.session import checkpoint_root
 
-DEFAULT_BUCKET_SIZE = 100_000
+# Heights per stored partition.
+DEFAULT_BUCKET_SIZE = 10_000
 
 FIRST_WRITE_WINS = {"block", "tx"}
 
@@ -105,12 +106,15 @@ class TableStore:
             if b in existing:
                 self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION (bucket={int(b)})")
 
-    def insert_if_absent(self, table: str, rows: DataFrame, order: list[str] | None = None) -> DataFrame:
+    def insert_if_absent(
+        self, table: str, rows: DataFrame, order: list[str] | None = None, observation=None
+    ) -> DataFrame:
         """Append rows whose id is not stored yet; the first row per id (by ``order``) wins.
 
         Returns ``(id, conflicts)`` for ids with rows that were not written,
         because the id was already stored or an earlier row of ``rows`` had
-        it, so a caller can report them and go on.
+        it, so a caller can report them and go on.  An ``observation`` counts
+        the rows written, during the write.
         """
         cols = list(rows.columns)
         order_col = F.struct(*[F.col(c) for c in order]) if order else F.struct(F.lit(0))
@@ -121,22 +125,40 @@ class TableStore:
         )
         stored = self.read(table).select("id")
         first = first.join(stored.withColumn("_stored", F.lit(True)), "id", "left").checkpoint(eager=True)
-        self._append(table, first.where(F.col("_stored").isNull()).select("r.*"))
+        fresh = first.where(F.col("_stored").isNull()).select("r.*")
+        if observation is not None:
+            fresh = fresh.observe(observation, F.count(F.lit(1)).alias("rows"))
+        self._append(table, fresh)
         conflicts = F.col("_n") - F.when(F.col("_stored").isNull(), F.lit(1)).otherwise(F.lit(0))
         return first.select("id", conflicts.alias("conflicts")).where(F.col("conflicts") > 0)
 
-    def upsert(self, table: str, rows: DataFrame, order: list[str] | None = None) -> None:
-        """Write rows so that the last row per id (by ``order``) replaces any stored one."""
+    def upsert(
+        self, table: str, rows: DataFrame, order: list[str] | None = None, observation=None, compare_stored: bool = True
+    ) -> None:
+        """Write rows so that the last row per id replaces any stored one.
+
+        Without ``order`` the last write wins.  With ``order`` (for example the
+        height), a new row replaces a stored row of the same id only when its
+        order is at least the stored one's, so replaying older input never
+        overwrites newer rows; ``compare_stored=False`` orders only the new
+        rows among themselves (pure last-write-wins across writes).
+        """
         cols = list(rows.columns)
         order_col = F.struct(*[F.col(c) for c in order]) if order else F.struct(F.lit(0))
         last = (
             rows.withColumn("_order", order_col)
             .groupBy("id")
-            .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("_order")).alias("r"))
+            .agg(F.max_by(F.struct(*[F.col(c) for c in cols], F.col("_order").alias("_o")), F.col("_order")).alias("r"))
             .select("r.*")
         )
-        new = self._with_bucket(table, last).checkpoint(eager=True)
         stored = self.read(table, with_bucket=True)
+        if order and compare_stored:
+            stored_order = stored.select("id", F.struct(*[F.col(c) for c in order]).alias("_so"))
+            last = last.join(stored_order, "id", "left").where(F.col("_so").isNull() | (F.col("_o") >= F.col("_so")))
+        new = self._with_bucket(table, last)
+        if observation is not None:
+            new = new.observe(observation, F.count(F.lit(1)).alias("rows"))
+        new = new.checkpoint(eager=True)
         replaced_buckets = stored.join(new.select("id"), "id", "left_semi").select("bucket")
         buckets = sorted({r[0] for r in new.select("bucket").union(replaced_buckets).distinct().collect()})
         if not buckets:
