@@ -97,10 +97,14 @@ class TableStore:
         frozen = rows.checkpoint(eager=True)
         written = {r[0] for r in frozen.select("bucket").distinct().collect()}
         if written:
-            (
-                frozen.write.option("partitionOverwriteMode", "dynamic")
-                .insertInto(self.qualified(table), overwrite=True)
-            )
+            # Dynamic mode replaces only the buckets present in ``frozen``.
+            key = "spark.sql.sources.partitionOverwriteMode"
+            previous = self.spark.conf.get(key, None)
+            self.spark.conf.set(key, "dynamic")
+            try:
+                frozen.write.insertInto(self.qualified(table), overwrite=True)
+            finally:
+                self.spark.conf.set(key, previous or "static")
         existing = set(self.partitions(table))
         for b in sorted(set(buckets) - written):
             if b in existing:
