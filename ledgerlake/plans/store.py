@@ -130,6 +130,7 @@ class TableStore:
         stored = self.read(table).select("id")
         first = first.join(stored.withColumn("_stored", F.lit(True)), "id", "left").checkpoint(eager=True)
         fresh = first.where(F.col("_stored").isNull()).select("r.*")
+        print("DEBUG insert", table, rows.count(), first.count(), fresh.count(), flush=True)
         if observation is not None:
             fresh = fresh.observe(observation, F.count(F.lit(1)).alias("rows"))
         self._append(table, fresh)
