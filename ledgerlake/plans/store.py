@@ -87,8 +87,22 @@ class TableStore:
         cols = [c.split(" ")[0].strip("`") for c in _ddl_columns(schemas.OUTPUTS[table])]
         return df.select(*[F.col(c) for c in cols], F.floor(F.col(height) / F.lit(self.bucket_size)).cast("long").alias("bucket"))
 
+    def _refresh(self, table: str) -> None:
+        """Drop this session's cached file listing of ``table`` after a change.
+
+        A streaming micro-batch writes through its own session, so the store's
+        session must forget what it listed before, or a later rewrite of a
+        bucket would work from the old files and lose the new rows.
+        """
+        self.spark.catalog.refreshTable(self.qualified(table))
+
+    def _drop_bucket(self, table: str, bucket: int) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION (bucket={int(bucket)})")
+        self._refresh(table)
+
     def _append(self, table: str, df: DataFrame) -> None:
         self._with_bucket(table, df).write.insertInto(self.qualified(table), overwrite=False)
+        self._refresh(table)
 
     def _overwrite_buckets(self, table: str, rows: DataFrame, buckets: list[int]) -> None:
         """Replace exactly ``buckets`` of ``table`` with ``rows`` (already bucketed)."""
@@ -105,10 +119,11 @@ class TableStore:
                 frozen.write.insertInto(self.qualified(table), overwrite=True)
             finally:
                 self.spark.conf.set(key, previous or "static")
+            self._refresh(table)
         existing = set(self.partitions(table))
         for b in sorted(set(buckets) - written):
             if b in existing:
-                self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION (bucket={int(b)})")
+                self._drop_bucket(table, b)
 
     def insert_if_absent(
         self, table: str, rows: DataFrame, order: list[str] | None = None, observation=None
@@ -130,7 +145,6 @@ class TableStore:
         stored = self.read(table).select("id")
         first = first.join(stored.withColumn("_stored", F.lit(True)), "id", "left").checkpoint(eager=True)
         fresh = first.where(F.col("_stored").isNull()).select("r.*")
-        print("DEBUG insert", table, rows.count(), first.count(), fresh.count(), flush=True)
         if observation is not None:
             fresh = fresh.observe(observation, F.count(F.lit(1)).alias("rows"))
         self._append(table, fresh)
@@ -201,7 +215,7 @@ class TableStore:
             ]
             partial = [b for b in touched if b not in whole]
             for b in whole:
-                self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION (bucket={int(b)})")
+                self._drop_bucket(table, b)
             if partial:
                 kept = self.read(table, with_bucket=True).where(F.col("bucket").isin(partial) & ~in_range)
                 self._overwrite_buckets(table, kept, partial)
