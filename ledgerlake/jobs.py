@@ -536,6 +536,40 @@ def stream_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.table_rows(store)
 
 
+class StreamStopped(RuntimeError):
+    """Raised inside a micro-batch to stop a streaming run on purpose."""
+
+
+def stream_resume(
+    spark: SparkSession, data_dir: str, stop_batch: int = 0, stop_after_table: str = "name"
+) -> DataFrame:
+    """Stop the streaming index in the middle of a batch, restart it and run until caught up.
+
+    The first run is stopped in micro-batch ``stop_batch`` right after
+    ``stop_after_table`` is written, before the batch's progress is recorded.
+    The second run starts from the same stream checkpoint and table store,
+    replays that batch (its writes are repeatable) and exits once no input is
+    left.  Returns the final rows per table, which equal those of an
+    uninterrupted run.
+    """
+    store = new_store(spark, "resume")
+    checkpoint = work_dir(spark, "resume-checkpoint")
+    state = {"stopped": False}
+
+    def stop_once(batch_id: int, table: str) -> None:
+        if batch_id == stop_batch and table == stop_after_table and not state["stopped"]:
+            state["stopped"] = True
+            raise StreamStopped(f"stopped in batch {batch_id} after writing {table}")
+
+    try:
+        run_index(spark, data_dir, store, checkpoint, after_write=stop_once)
+    except Exception:
+        if not state["stopped"]:
+            raise
+    run_index(spark, data_dir, store, checkpoint)
+    return loads.table_rows(store)
+
+
 def stream_bounded_index(spark: SparkSession, data_dir: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Stream only the height window [lo, hi]; stops at the first arrival above hi.
 
