@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import encoding as enc
 from ledgerlake.functions.wire import block_size
 
+# Reference SQL over the exported ``blocks`` table: how many distinct blocks
+# hold each number of txs (a NULL body or tx list counts as 0).
+TX_COUNT_DISTRIBUTION_SQL = """
+WITH distinct_blocks AS (
+    SELECT hash, ANY_VALUE(body) AS body FROM blocks GROUP BY hash
+)
+SELECT CAST(COALESCE(LEN(body.txs), 0) AS BIGINT) AS txs, COUNT(*) AS blocks
+FROM distinct_blocks
+GROUP BY 1
+"""
+
 
 def tx_count(body_col: str = "body") -> F.Column:
     return F.coalesce(F.array_size(F.col(f"{body_col}.txs")), F.lit(0)).cast("long")

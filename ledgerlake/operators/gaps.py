@@ -15,6 +15,33 @@ from pyspark.sql import functions as F
 # Heights per bucket of the gap scan.
 DEFAULT_GAP_BUCKET = 100_000
 
+# Reference SQL over the exported ``blocks`` table (from = 0): the gap ranges
+# between consecutive distinct heights, as a plain ordered scan states them.
+HEIGHT_GAPS_SQL = """
+WITH heights AS (
+    SELECT DISTINCT header.block_no AS h FROM blocks WHERE header.block_no >= 0
+), ordered AS (
+    SELECT h, COALESCE(LAG(h) OVER (ORDER BY h), -1) AS prev FROM heights
+)
+SELECT prev + 1 AS gap_from, h - 1 AS gap_to, h - 1 - prev AS missing
+FROM ordered
+WHERE h > prev + 1
+"""
+
+# Reference SQL over ``blocks`` (from = 0): tip, checked, indexed, missing,
+# gaps and complete, with two blocks at one height counted once.
+COMPLETENESS_SQL = """
+WITH heights AS (
+    SELECT DISTINCT header.block_no AS h FROM blocks WHERE header.block_no >= 0
+), ordered AS (
+    SELECT h, COALESCE(LAG(h) OVER (ORDER BY h), -1) AS prev FROM heights
+), totals AS (
+    SELECT MAX(h) AS tip, COUNT(*) AS indexed, COUNT(*) FILTER (WHERE h > prev + 1) AS gaps FROM ordered
+)
+SELECT tip, tip + 1 AS checked, indexed, tip + 1 - indexed AS missing, gaps, tip + 1 - indexed = 0 AS complete
+FROM totals
+"""
+
 
 def height_gaps(heights: DataFrame, start: int = 0, bucket: int = DEFAULT_GAP_BUCKET) -> DataFrame:
     """Gap ranges over the distinct heights ``h >= start`` in column ``h``.
