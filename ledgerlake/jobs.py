@@ -522,6 +522,40 @@ def export_jdbc(spark: SparkSession, data_dir: str, table: str = "tx", url: str
     return exports.read_jdbc(spark, url, table, table.upper())
 
 
+def keyed_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    lo: int | None = None,
+    hi: int | None = None,
+    party: str | None = None,
+    category: str | None = None,
+    largest_first: bool = True,
+) -> DataFrame:
+    """Stored tx rows in a height range, optionally of one party or category, largest amount first.
+
+    The tables are loaded by a backfill, then read back the way a user of the
+    stored tables reads them: the height range prunes bucket partitions and
+    the remaining predicates are pushed to the Parquet scan.  Without a range,
+    the upper half of the stored heights is read.
+    """
+    store = new_store(spark, "lookup")
+    loads.backfill(spark, data_dir, store)
+    if lo is None or hi is None:
+        bounds = store.heights().agg(F.min("h"), F.max("h")).collect()[0]
+        first, last = (0, -1) if bounds[0] is None else (int(bounds[0]), int(bounds[1]))
+        lo = (first + last) // 2 if lo is None else lo
+        hi = last if hi is None else hi
+    rows = store.read_range("tx", lo, hi)
+    if party is not None:
+        rows = rows.where((F.col("from") == party) | (F.col("to") == party))
+    if category is not None:
+        rows = rows.where(F.col("category") == category)
+    rows = rows.select("id", "blockno", "from", "to", "amount", "amount_float", "category", "method")
+    if largest_first:
+        rows = rows.orderBy(F.col("amount_float").desc(), F.col("id").asc())
+    return rows
+
+
 # -- the streaming index ------------------------------------------------------------------
 def _stream(spark: SparkSession, data_dir: str, purpose: str, **kwargs):
     store = new_store(spark, purpose)

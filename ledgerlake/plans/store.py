@@ -67,6 +67,20 @@ class TableStore:
         df = self.spark.table(self.qualified(table))
         return df if with_bucket else df.drop("bucket")
 
+    def read_range(self, table: str, lo: int = 0, hi: int = -1) -> DataFrame:
+        """Rows with ``lo <= height <= hi`` (``hi = -1``: no upper end).
+
+        The bucket predicate is added next to the height predicate: Catalyst
+        cannot derive one from the other, and only the bucket predicate
+        prunes partitions before any file is listed or opened.
+        """
+        height = F.col(schemas.HEIGHT_COLUMN[table])
+        bucket = F.col("bucket")
+        cond = (height >= F.lit(lo)) & (bucket >= F.lit(lo // self.bucket_size))
+        if hi is not None and hi >= 0:
+            cond = cond & (height <= F.lit(hi)) & (bucket <= F.lit(hi // self.bucket_size))
+        return self.read(table, with_bucket=True).where(cond).drop("bucket")
+
     def count(self, table: str) -> int:
         return self.spark.table(self.qualified(table)).count()
 

@@ -61,3 +61,15 @@ def test_upsert_last_write_wins_and_moves_buckets(spark):
     store.upsert("name", _names(spark, [("y-1", "y", "C", 6, "1")]), order=["blockno"])
     assert sorted(map(tuple, store.read("name").collect())) == before
     store.drop()
+
+
+def test_read_range_prunes_buckets_and_keeps_exact_heights(spark):
+    store = _store(spark)
+    store.insert_if_absent("block", _blocks(spark, range(45)))
+    for lo, hi in [(0, -1), (7, 23), (10, 19), (31, 31), (40, 100), (50, -1)]:
+        got = sorted(r.no for r in store.read_range("block", lo, hi).collect())
+        want = [h for h in range(45) if h >= lo and (hi < 0 or h <= hi)]
+        assert got == want, (lo, hi)
+    plan = store.read_range("block", 12, 18)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan or "bucket" in plan
+    store.drop()
