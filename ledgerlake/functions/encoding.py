@@ -35,6 +35,52 @@ BLOCK_REWARD = "160000000000000000"
 TX_TYPE_NAMES = ["NORMAL", "GOVERNANCE", "REDEPLOY", "FEEDELEGATION", "TRANSFER", "CALL", "DEPLOY"]
 
 
+# Reference SQL (DuckDB) for base58: the common table expressions below turn
+# every distinct value of ``b58_in(bin BLOB)`` into ``b58_out(bin, txt)``.
+# The number is held as 64-bit limbs; each recursion step divides it by 58
+# and takes the remainder as the next digit.  The remainder carried into limb
+# i is the remainder of the limbs before it, which (with 2^64 = 24 mod 58) is
+# a sum over those limbs, so one step is a single list expression.
+BASE58_SQL_CTE = """
+b58_start AS (
+    SELECT bin,
+           (length(hex(bin)) - length(ltrim(hex(bin), '0'))) // 2 AS zeros,
+           lpad(hex(bin), CAST(ceil(length(hex(bin)) / 16) * 16 AS INTEGER), '0') AS padded
+    FROM (SELECT DISTINCT bin FROM b58_in WHERE bin IS NOT NULL)
+), b58_limbs AS (
+    SELECT bin, zeros,
+           list_transform(range(0, length(padded) // 16),
+                          lambda i: CAST(CAST('0x' || substr(padded, i * 16 + 1, 16) AS UBIGINT) AS HUGEINT)) AS limbs
+    FROM b58_start
+), b58_steps(bin, zeros, limbs, digits) AS (
+    SELECT bin, zeros, limbs, '' FROM b58_limbs
+    UNION ALL
+    SELECT bin, zeros,
+           list_transform(range(0, len(limbs)), lambda i:
+               (COALESCE(list_sum(list_transform(range(0, i), lambda j:
+                    (limbs[j + 1] % 58) * CAST(pow(24, i - 1 - j) AS HUGEINT) % 58)), 0) % 58
+                * CAST(18446744073709551616 AS HUGEINT) + limbs[i + 1]) // 58),
+           substr('123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz',
+                  CAST(COALESCE(list_sum(list_transform(range(0, len(limbs)), lambda j:
+                      (limbs[j + 1] % 58) * CAST(pow(24, len(limbs) - 1 - j) AS HUGEINT) % 58)), 0) % 58 AS INTEGER) + 1,
+                  1) || digits
+    FROM b58_steps
+    WHERE list_max(limbs) > 0
+), b58_out AS (
+    SELECT bin, repeat('1', CAST(zeros AS INTEGER)) || digits AS txt FROM b58_steps WHERE list_max(limbs) = 0
+)"""
+
+
+
+def with_base58_sql(binaries: str, rest: str) -> str:
+    """A reference query that may join ``b58_out(bin, txt)``.
+
+    ``binaries`` selects one BLOB column ``bin`` (the values to encode);
+    ``rest`` continues the WITH list (``, name AS (...)``, optional) and ends
+    with the final SELECT.
+    """
+    return f"WITH RECURSIVE b58_in AS ({binaries}),{BASE58_SQL_CTE}{rest}"
+
 def _base58(raw: bytes) -> str:
     number = int.from_bytes(raw, "big")
     digits = []

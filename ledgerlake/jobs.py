@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import encoding as enc
+from ledgerlake.functions.encoding import with_base58_sql
 from ledgerlake.functions.jsondecode import decode_call
 from ledgerlake.operators import blocks as blk
 from ledgerlake.operators import chain, gaps, names, tokens, transactions, transfers
@@ -29,6 +30,53 @@ from ledgerlake.sources.exports import Sources, distinct_blocks, read_blocks, re
 from ledgerlake.streaming.index import arrival_stream, run_index
 
 
+# Reference SQL over ``blocks`` and ``block_arrivals``: the highest exported
+# block (smallest id on ties) and the latest arrival.
+CHAIN_TIP_SQL = with_base58_sql(
+    "SELECT hash AS bin FROM blocks UNION ALL SELECT hash AS bin FROM block_arrivals",
+    """, exported AS (
+    SELECT DISTINCT hash, header.block_no AS no FROM blocks
+), latest AS (
+    SELECT hash, header.block_no AS no FROM block_arrivals ORDER BY seq DESC LIMIT 1
+)
+SELECT 'index' AS source, e.no, MIN(o.txt) AS id
+FROM exported e JOIN b58_out o ON o.bin = e.hash
+WHERE e.no = (SELECT MAX(no) FROM exported)
+GROUP BY e.no
+UNION ALL
+SELECT 'stream' AS source, l.no, o.txt AS id FROM latest l JOIN b58_out o ON o.bin = l.hash""",
+)
+
+# Reference SQL over ``block_arrivals``: every arrival (per seq) as delivered.
+ARRIVAL_ROWS_SQL = with_base58_sql(
+    "SELECT hash AS bin FROM block_arrivals",
+    """, arrivals AS (
+    SELECT seq, ANY_VALUE(hash) AS hash, ANY_VALUE(header) AS header, ANY_VALUE(body) AS body
+    FROM block_arrivals GROUP BY seq
+)
+SELECT seq, o.txt AS hash, a.header.block_no AS no, CAST(COALESCE(LEN(a.body.txs), 0) AS BIGINT) AS txs
+FROM arrivals a JOIN b58_out o ON o.bin = a.hash""",
+)
+
+# Reference SQL over ``blocks`` and ``block_arrivals``: exported blocks below
+# the highest surviving arrival at heights no surviving arrival holds.
+GAP_FILLED_BLOCKS_SQL = with_base58_sql(
+    "SELECT hash AS bin FROM blocks",
+    """, arrivals AS (
+    SELECT seq, ANY_VALUE(header.block_no) AS h FROM block_arrivals GROUP BY seq
+), surviving AS (
+    SELECT h FROM (
+        SELECT h, MIN(h) OVER (ORDER BY seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later_min FROM arrivals
+    ) WHERE later_min IS NULL OR h < later_min
+), exported AS (
+    SELECT DISTINCT hash, header.block_no AS no FROM blocks
+)
+SELECT o.txt AS id, e.no
+FROM exported e JOIN b58_out o ON o.bin = e.hash
+WHERE e.no >= 0 AND e.no < (SELECT MAX(h) FROM surviving)
+  AND e.no NOT IN (SELECT h FROM surviving)""",
+)
+
 def _prepare(spark: SparkSession) -> None:
     ship_library(spark)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import encoding as enc
+from ledgerlake.functions.encoding import with_base58_sql
 from ledgerlake.functions.wire import block_size
 
 # Reference SQL over the exported ``blocks`` table: how many distinct blocks
@@ -19,6 +20,42 @@ FROM distinct_blocks
 GROUP BY 1
 """
 
+# Reference SQL over ``blocks``: distinct blocks (from = 0, no upper end) with
+# base58 hash, height, time floored to microseconds and tx count.
+BLOCK_RANGE_SCAN_SQL = with_base58_sql(
+    "SELECT hash AS bin FROM blocks",
+    """, distinct_blocks AS (
+    SELECT hash, ANY_VALUE(header) AS header, ANY_VALUE(body) AS body FROM blocks GROUP BY hash
+)
+SELECT o.txt AS hash, b.header.block_no AS no, make_timestamp(b.header.timestamp_ns // 1000) AS ts,
+       CAST(COALESCE(LEN(b.body.txs), 0) AS BIGINT) AS txs
+FROM distinct_blocks b JOIN b58_out o ON o.bin = b.hash
+WHERE b.header.block_no >= 0""",
+)
+
+# Reference SQL over ``blocks``: distinct blocks that carry at least one tx.
+NON_EMPTY_BLOCKS_SQL = with_base58_sql(
+    "SELECT hash AS bin FROM blocks",
+    """, distinct_blocks AS (
+    SELECT hash, ANY_VALUE(header) AS header, ANY_VALUE(body) AS body FROM blocks GROUP BY hash
+)
+SELECT o.txt AS id, b.header.block_no AS no, CAST(LEN(b.body.txs) AS BIGINT) AS txs
+FROM distinct_blocks b JOIN b58_out o ON o.bin = b.hash
+WHERE COALESCE(LEN(b.body.txs), 0) > 0""",
+)
+
+# Reference SQL over ``blocks``: the top row of the block table sorted by
+# height descending, then id (offset 0).
+HIGHEST_BLOCK_SQL = with_base58_sql(
+    "SELECT hash AS bin FROM blocks",
+    """
+SELECT o.txt AS id, b.block_no AS no
+FROM (SELECT DISTINCT hash, header.block_no FROM blocks) AS b(hash, block_no)
+JOIN b58_out o ON o.bin = b.hash
+ORDER BY b.block_no DESC, o.txt ASC
+LIMIT 1 OFFSET 0""",
+)
+
 
 def tx_count(body_col: str = "body") -> F.Column:
     return F.coalesce(F.array_size(F.col(f"{body_col}.txs")), F.lit(0)).cast("long")

@@ -6,8 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import encoding as enc
+from ledgerlake.functions.encoding import with_base58_sql
 from ledgerlake.functions.jsondecode import decode_call
 
+# Reference SQL over ``blocks``: one row per tx of each distinct block, with
+# its zero-based position, the block's height and time, and base58 ids.
+TX_FLATTEN_SQL = with_base58_sql(
+    "SELECT hash AS bin FROM blocks UNION ALL SELECT UNNEST(body.txs).hash AS bin FROM blocks",
+    """, distinct_blocks AS (
+    SELECT hash, ANY_VALUE(header) AS header, ANY_VALUE(body) AS body FROM blocks GROUP BY hash
+), txs AS (
+    SELECT hash AS block_hash, header, UNNEST(body.txs) AS tx, UNNEST(range(0, LEN(body.txs))) AS tx_index
+    FROM distinct_blocks
+    WHERE COALESCE(LEN(body.txs), 0) > 0
+)
+SELECT ot.txt AS id, ob.txt AS block_id, t.header.block_no AS blockno,
+       make_timestamp(t.header.timestamp_ns // 1000) AS ts, CAST(t.tx_index AS INTEGER) AS tx_index, t.tx.body.type AS type
+FROM txs t
+JOIN b58_out ot ON ot.bin = t.tx.hash
+JOIN b58_out ob ON ob.bin = t.block_hash""",
+)
+
 # Longest stored method, in UTF-8 bytes.
 MAX_METHOD_BYTES = 50
 
