@@ -81,6 +81,35 @@ def with_base58_sql(binaries: str, rest: str) -> str:
     """
     return f"WITH RECURSIVE b58_in AS ({binaries}),{BASE58_SQL_CTE}{rest}"
 
+
+def _blob(text: str) -> str:
+    return f"'{text}'::BLOB"
+
+
+def checksummed_sql(x: str) -> str:
+    """Reference SQL expression: version byte, the bytes of ``x``, then the
+    first 4 bytes of double SHA-256 of both (base58 of it is the address)."""
+    versioned = f"('\\x{ADDRESS_VERSION:02x}'::BLOB || {x})"
+    return f"({versioned} || unhex(sha256(unhex(sha256({versioned}))))[1:4])"
+
+
+def needs_resolution_sql(x: str) -> str:
+    """Reference SQL predicate: ``x`` is a short name that is not internal."""
+    internal = ", ".join(_blob(n) for n in INTERNAL_NAMES)
+    return f"({x} IS NOT NULL AND octet_length({x}) BETWEEN 1 AND {MAX_NAME_BYTES} AND {x} NOT IN ({internal}))"
+
+
+def account_text_sql(x: str) -> str:
+    """Reference SQL expression: an account as text, a name as itself, an
+    address as base58check (looked up in ``b58_out``, which must hold
+    ``checksummed_sql`` of it)."""
+    internal = ", ".join(_blob(n) for n in INTERNAL_NAMES)
+    return (
+        f"(CASE WHEN {x} IS NULL OR octet_length({x}) = 0 THEN '' "
+        f"WHEN octet_length({x}) <= {MAX_NAME_BYTES} OR {x} IN ({internal}) THEN decode({x}) "
+        f"ELSE (SELECT txt FROM b58_out WHERE bin = {checksummed_sql(x)}) END)"
+    )
+
 def _base58(raw: bytes) -> str:
     number = int.from_bytes(raw, "big")
     digits = []

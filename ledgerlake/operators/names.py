@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import encoding as enc
+from ledgerlake.functions.encoding import account_text_sql, checksummed_sql, needs_resolution_sql, with_base58_sql
 from ledgerlake.operators.asof import asof_latest
 
 # Heights per range of the as-of join; bounds the rows of one name that
@@ -21,6 +22,96 @@ DEFAULT_RANGE_WIDTH = 10_000
 
 UNRESOLVED_PREFIX = "UNRESOLVED: "
 
+# Values the reference SQL below encodes: block and tx hashes, and the
+# checksummed form of every address that can be shown.
+_REFERENCE_BINARIES = f"""
+SELECT hash AS bin FROM blocks
+UNION ALL SELECT {checksummed_sql('header.consensus')} FROM blocks
+UNION ALL SELECT {checksummed_sql('destination')} FROM name_states"""
+
+
+def _asof_sql(probes: str) -> str:
+    """Reference SQL CTEs: for distinct (name, h) of ``probes``, the latest
+    name_states row with block_no <= h (``found`` is NULL without one)."""
+    return f""", probes AS (
+    SELECT DISTINCT name, h FROM ({probes})
+), ranked AS (
+    SELECT p.name, p.h, ns.destination,
+           ROW_NUMBER() OVER (PARTITION BY p.name, p.h ORDER BY ns.block_no DESC, ns.seq DESC) AS rn
+    FROM probes p JOIN name_states ns ON ns.name = p.name AND ns.block_no <= p.h
+), resolved AS (
+    SELECT p.name, p.h,
+           CASE WHEN r.name IS NULL THEN '{UNRESOLVED_PREFIX}' || p.name ELSE {account_text_sql('r.destination')} END AS txt
+    FROM probes p LEFT JOIN ranked r ON r.name = p.name AND r.h = p.h AND r.rn = 1
+)"""
+
+
+# Reference SQL over ``name_states``: each name's latest destination.
+NAME_CURRENT_ADDRESS_SQL = with_base58_sql(
+    f"SELECT {checksummed_sql('destination')} AS bin FROM name_states",
+    """, latest AS (
+    SELECT name, block_no, destination FROM (
+        SELECT name, block_no, destination,
+               ROW_NUMBER() OVER (PARTITION BY name ORDER BY block_no DESC, seq DESC) AS rn
+        FROM name_states
+    ) WHERE rn = 1
+)
+SELECT name, block_no,
+       CASE WHEN destination IS NULL OR octet_length(destination) = 0 THEN ''
+            ELSE (SELECT txt FROM b58_out WHERE bin = """ + checksummed_sql("destination") + """) END AS address
+FROM latest""",
+)
+
+# Reference SQL over ``blocks`` and ``name_states``: each distinct block's
+# reward account, resolved as of the block's height, and reward amount.
+BLOCK_REWARDS_SQL = with_base58_sql(
+    _REFERENCE_BINARIES,
+    """, distinct_blocks AS (
+    SELECT hash, ANY_VALUE(header) AS header FROM blocks GROUP BY hash
+), b AS (
+    SELECT hash, header.block_no AS h, header.consensus AS c FROM distinct_blocks
+)""" + _asof_sql(f"SELECT decode(c) AS name, h FROM b WHERE {needs_resolution_sql('c')}") + f"""
+SELECT o.txt AS id,
+       CASE WHEN b.c IS NULL OR octet_length(b.c) = 0 THEN ''
+            WHEN {needs_resolution_sql('b.c')} THEN r.txt
+            ELSE {account_text_sql('b.c')} END AS reward_account,
+       CASE WHEN b.c IS NULL OR octet_length(b.c) = 0 THEN '' ELSE '{enc.BLOCK_REWARD}' END AS reward_amount
+FROM b
+JOIN b58_out o ON o.bin = b.hash
+LEFT JOIN resolved r ON r.name = try(decode(b.c)) AND r.h = b.h""",
+)
+
+# Reference SQL over ``blocks`` and ``name_states``: rewarded blocks and the
+# exact total reward per reward account.
+PRODUCER_REWARDS_SQL = (
+    "WITH rewards AS (" + BLOCK_REWARDS_SQL + ")\n"
+    "SELECT reward_account, COUNT(*) AS blocks, "
+    f"CAST(CAST(COUNT(*) AS HUGEINT) * {enc.BLOCK_REWARD} AS VARCHAR) AS total_reward "
+    "FROM rewards WHERE reward_account <> '' GROUP BY reward_account"
+)
+
+# Reference SQL over ``blocks`` and ``name_states``: each tx party that is a
+# short name, with what it pointed to at the tx's height.
+RESOLVED_PARTIES_SQL = with_base58_sql(
+    _REFERENCE_BINARIES,
+    f""", distinct_blocks AS (
+    SELECT hash, ANY_VALUE(header) AS header, ANY_VALUE(body) AS body FROM blocks GROUP BY hash
+), txs AS (
+    SELECT hash AS block_hash, header.block_no AS h, UNNEST(body.txs) AS tx, UNNEST(range(0, LEN(body.txs))) AS tx_index
+    FROM distinct_blocks WHERE COALESCE(LEN(body.txs), 0) > 0
+), parties AS (
+    SELECT block_hash, h, tx_index, 'from' AS role, tx.body.account AS raw FROM txs
+    UNION ALL
+    SELECT block_hash, h, tx_index, 'to' AS role, tx.body.recipient AS raw FROM txs
+), named AS (
+    SELECT block_hash, h, tx_index, role, decode(raw) AS name FROM parties WHERE {needs_resolution_sql('raw')}
+)""" + _asof_sql("SELECT name, h FROM named") + """
+SELECT o.txt AS block_id, CAST(n.tx_index AS INTEGER) AS tx_index, n.role, n.name, r.txt AS resolved
+FROM named n
+JOIN b58_out o ON o.bin = n.block_hash
+JOIN resolved r ON r.name = n.name AND r.h = n.h""",
+)
+
 
 def resolution_table(probes: DataFrame, name_states: DataFrame, range_width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
     """``(name, height) -> resolved`` for distinct probes.
