@@ -35,42 +35,62 @@ BLOCK_REWARD = "160000000000000000"
 TX_TYPE_NAMES = ["NORMAL", "GOVERNANCE", "REDEPLOY", "FEEDELEGATION", "TRANSFER", "CALL", "DEPLOY"]
 
 
-# Reference SQL (DuckDB) for base58: the common table expressions below turn
-# every distinct value of ``b58_in(bin BLOB)`` into ``b58_out(bin, txt)``.
-# The number is held as 64-bit limbs; each recursion step divides it by 58
-# and takes the remainder as the next digit.  The remainder carried into limb
-# i is the remainder of the limbs before it, which (with 2^64 = 24 mod 58) is
-# a sum over those limbs, so one step is a single list expression.
-BASE58_SQL_CTE = """
-b58_start AS (
+def _radix_sql_cte(prefix: str, radix: int, alphabet: str, zero_byte_digit: str | None) -> str:
+    """Reference SQL (DuckDB) for a radix change of big-endian binary numbers.
+
+    The common table expressions turn every distinct value of
+    ``{prefix}_in(bin BLOB)`` into ``{prefix}_out(bin, txt)``.  The number is
+    held as 64-bit limbs; each recursion step divides it by ``radix`` and
+    takes the remainder as the next digit.  The remainder carried into limb i
+    is the remainder of the limbs before it, which (with 2^64 mod radix known)
+    is a sum over those limbs, so one step is a single list expression.  Each
+    leading zero byte becomes ``zero_byte_digit``; without one, zero is
+    written as the alphabet's first digit.
+    """
+    carry = (1 << 64) % radix
+    leading = (
+        f"repeat('{zero_byte_digit}', CAST(zeros AS INTEGER)) || digits"
+        if zero_byte_digit is not None
+        else f"CASE WHEN digits = '' THEN '{alphabet[0]}' ELSE digits END"
+    )
+    return f"""
+{prefix}_start AS (
     SELECT bin,
            (length(hex(bin)) - length(ltrim(hex(bin), '0'))) // 2 AS zeros,
            lpad(hex(bin), CAST(ceil(length(hex(bin)) / 16) * 16 AS INTEGER), '0') AS padded
-    FROM (SELECT DISTINCT bin FROM b58_in WHERE bin IS NOT NULL)
-), b58_limbs AS (
+    FROM (SELECT DISTINCT bin FROM {prefix}_in WHERE bin IS NOT NULL)
+), {prefix}_limbs AS (
     SELECT bin, zeros,
            list_transform(range(0, length(padded) // 16),
                           lambda i: CAST(CAST('0x' || substr(padded, i * 16 + 1, 16) AS UBIGINT) AS HUGEINT)) AS limbs
-    FROM b58_start
-), b58_steps(bin, zeros, limbs, digits) AS (
-    SELECT bin, zeros, limbs, '' FROM b58_limbs
+    FROM {prefix}_start
+), {prefix}_steps(bin, zeros, limbs, digits) AS (
+    SELECT bin, zeros, limbs, '' FROM {prefix}_limbs
     UNION ALL
     SELECT bin, zeros,
            list_transform(range(0, len(limbs)), lambda i:
                (COALESCE(list_sum(list_transform(range(0, i), lambda j:
-                    (limbs[j + 1] % 58) * CAST(pow(24, i - 1 - j) AS HUGEINT) % 58)), 0) % 58
-                * CAST(18446744073709551616 AS HUGEINT) + limbs[i + 1]) // 58),
-           substr('123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz',
+                    (limbs[j + 1] % {radix}) * CAST(pow({carry}, i - 1 - j) AS HUGEINT) % {radix})), 0) % {radix}
+                * CAST(18446744073709551616 AS HUGEINT) + limbs[i + 1]) // {radix}),
+           substr('{alphabet}',
                   CAST(COALESCE(list_sum(list_transform(range(0, len(limbs)), lambda j:
-                      (limbs[j + 1] % 58) * CAST(pow(24, len(limbs) - 1 - j) AS HUGEINT) % 58)), 0) % 58 AS INTEGER) + 1,
+                      (limbs[j + 1] % {radix}) * CAST(pow({carry}, len(limbs) - 1 - j) AS HUGEINT) % {radix})), 0)
+                       % {radix} AS INTEGER) + 1,
                   1) || digits
-    FROM b58_steps
+    FROM {prefix}_steps
     WHERE list_max(limbs) > 0
-), b58_out AS (
-    SELECT bin, repeat('1', CAST(zeros AS INTEGER)) || digits AS txt FROM b58_steps WHERE list_max(limbs) = 0
+), {prefix}_out AS (
+    SELECT bin, {leading} AS txt FROM {prefix}_steps WHERE list_max(limbs) = 0
 )"""
 
 
+# Reference SQL for base58 (leading zero bytes as '1'): b58_in(bin) -> b58_out(bin, txt).
+BASE58_SQL_CTE = _radix_sql_cte("b58", 58, BASE58_ALPHABET, "1")
+
+# Reference SQL for exact decimal digits of unsigned big-endian numbers:
+# dec_in(bin) -> dec_out(bin, txt).  Empty input has no row; it reads as '0'.
+DECIMAL_SQL_CTE = _radix_sql_cte("dec", 10, "0123456789", None)
+
 
 def with_base58_sql(binaries: str, rest: str) -> str:
     """A reference query that may join ``b58_out(bin, txt)``.

@@ -6,9 +6,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import encoding as enc
-from ledgerlake.functions.encoding import with_base58_sql
+from ledgerlake.functions.encoding import DECIMAL_SQL_CTE, with_base58_sql
 from ledgerlake.functions.jsondecode import decode_call
 
+# Reference SQL over ``blocks``: each tx's amount as exact digits and as a
+# float sort key (the value over 10^18, rounded once).
+TX_AMOUNTS_SQL = with_base58_sql(
+    "SELECT hash AS bin FROM blocks",
+    """, dec_in AS (
+    SELECT UNNEST(body.txs).body.amount AS bin FROM blocks
+),""" + DECIMAL_SQL_CTE + """, distinct_blocks AS (
+    SELECT hash, ANY_VALUE(body) AS body FROM blocks GROUP BY hash
+), txs AS (
+    SELECT hash AS block_hash, UNNEST(body.txs) AS tx, UNNEST(range(0, LEN(body.txs))) AS tx_index
+    FROM distinct_blocks WHERE COALESCE(LEN(body.txs), 0) > 0
+), amounts AS (
+    SELECT t.block_hash, t.tx_index, COALESCE(d.txt, '0') AS amount
+    FROM txs t LEFT JOIN dec_out d ON d.bin = t.tx.body.amount AND octet_length(t.tx.body.amount) > 0
+)
+SELECT o.txt AS block_id, CAST(a.tx_index AS INTEGER) AS tx_index, a.amount, CAST(a.amount || 'e-18' AS FLOAT) AS amount_float
+FROM amounts a JOIN b58_out o ON o.bin = a.block_hash""",
+)
+
 # Reference SQL over ``blocks``: one row per tx of each distinct block, with
 # its zero-based position, the block's height and time, and base58 ids.
 TX_FLATTEN_SQL = with_base58_sql(
