@@ -32,6 +32,10 @@ DEFAULT_BUCKET_SIZE = 10_000
 
 FIRST_WRITE_WINS = {"block", "tx"}
 
+# Tables whose id fixes the row's height (a block hash commits to its header),
+# so a stored row with the same id can only sit in the same bucket.
+HEIGHT_FIXED_BY_ID = {"block"}
+
 
 @dataclass
 class TableStore:
@@ -156,7 +160,15 @@ class TableStore:
             .groupBy("id")
             .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("_order")).alias("r"), F.count(F.lit(1)).alias("_n"))
         )
-        stored = self.read(table).select("id")
+        stored = self.read(table, with_bucket=True)
+        if table in HEIGHT_FIXED_BY_ID:
+            # Look up only the buckets the new rows fall in, not every stored id.
+            first = first.checkpoint(eager=True)
+            height = F.col(f"r.{schemas.HEIGHT_COLUMN[table]}")
+            bucket = F.floor(height / F.lit(self.bucket_size)).cast("long")
+            buckets = [r[0] for r in first.select(bucket.alias("b")).distinct().collect() if r[0] is not None]
+            stored = stored.where(F.col("bucket").isin(buckets))
+        stored = stored.select("id")
         first = first.join(stored.withColumn("_stored", F.lit(True)), "id", "left").checkpoint(eager=True)
         fresh = first.where(F.col("_stored").isNull()).select("r.*")
         if observation is not None:
@@ -206,12 +218,20 @@ class TableStore:
         self.upsert(table, rows, order)
         return None
 
-    def delete_heights(self, lo: int, hi: int = -1) -> dict[str, tuple[int, int]]:
+    def _count_buckets(self, table: str, buckets: list[int]) -> int:
+        if not buckets:
+            return 0
+        return self.spark.table(self.qualified(table)).where(F.col("bucket").isin(buckets)).count()
+
+    def delete_heights(self, lo: int, hi: int = -1, report: bool = True) -> dict[str, tuple[int, int]]:
         """Delete every row with ``lo <= height <= hi`` (``hi = -1``: no upper end).
 
         Buckets entirely inside the range are dropped; buckets that straddle an
         end are rewritten with their surviving rows, and dropped when none
-        survive.  Returns ``{table: (deleted, remaining)}``.
+        survive.  Only the touched buckets are read.  With ``report``, returns
+        ``{table: (deleted, remaining)}``: deleted rows are counted in the
+        touched buckets, remaining rows over the table (from file metadata);
+        a streaming batch passes ``report=False`` and pays for neither.
         """
         out = {}
         for table in schemas.TABLES:
@@ -219,10 +239,10 @@ class TableStore:
             in_range = height >= F.lit(lo)
             if hi is not None and hi >= 0:
                 in_range = in_range & (height <= F.lit(hi))
-            before = self.count(table)
             first_bucket = lo // self.bucket_size
             last_bucket = None if (hi is None or hi < 0) else hi // self.bucket_size
             touched = [b for b in self.partitions(table) if b >= first_bucket and (last_bucket is None or b <= last_bucket)]
+            before = self._count_buckets(table, touched) if report else 0
             whole = [
                 b for b in touched
                 if b * self.bucket_size >= lo and (last_bucket is None or (b + 1) * self.bucket_size - 1 <= hi)
@@ -233,11 +253,11 @@ class TableStore:
             if partial:
                 kept = self.read(table, with_bucket=True).where(F.col("bucket").isin(partial) & ~in_range)
                 self._overwrite_buckets(table, kept, partial)
-            after = self.count(table)
-            out[table] = (before - after, after)
+            if report:
+                deleted = before - self._count_buckets(table, touched)
+                out[table] = (deleted, self.count(table))
         return out
 
-
 def _ddl_columns(ddl: str) -> list[str]:
     return [part.strip() for part in ddl.split(",")]
 
