@@ -304,11 +304,13 @@ def transfers_by_token(spark: SparkSession, data_dir: str, address: str | None =
     tt = token_transfer_table(spark, data_dir)
     if address is None:
         address = _busiest(tt, "address")
-    rows = tt.where(F.col("address") == address)
-    w = Window.partitionBy("address").orderBy(F.col("amount_float").desc(), F.col("id").asc())
-    return rows.withColumn("rank", F.row_number().over(w).cast("long")).select(
-        "id", "blockno", "from", "to", "amount", "amount_float", "token_id", "rank"
+    rows = tt.where(F.col("address") == address).select(
+        "id", "blockno", "from", "to", "amount", "amount_float", "token_id"
     )
+    # One token can hold a large share of all transfers, so the rank is not a
+    # window over the token: it comes from a range-partitioned sort.
+    ranked = _positions(rows, [F.col("amount_float").desc(), F.col("id").asc()])
+    return ranked.select(*rows.columns, (F.col("_pos") + 1).alias("rank"))
 
 
 def names_by_name(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
@@ -424,17 +426,26 @@ def ordered_page(spark: SparkSession, data_dir: str, page_size: int = 10_000) ->
 
 
 def _paged(df: DataFrame, order: list[str], page_size: int) -> DataFrame:
-    ranged = df.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
+    pos = _positions(df, [F.col(c) for c in order])
+    return pos.select(*df.columns, (F.col("_pos") / F.lit(page_size)).cast("long").alias("page"))
+
+
+def _positions(df: DataFrame, order: list) -> DataFrame:
+    """``df`` with ``_pos``, each row's zero-based position in ``order`` (sort orders).
+
+    A range-partitioned sort: each partition numbers its own rows, and the
+    offset of a partition is the sum of the row counts of the partitions
+    before it (one row per partition), so no task holds more than one range.
+    The order must be total (end it with a unique column).
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     with_part = ranged.withColumn("_part", F.spark_partition_id())
     counts = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).select("_part", "_offset")
-    local = with_part.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
-    )
-    pos = local.join(offsets, "_part").withColumn("_pos", F.col("_offset") + F.col("_local"))
-    return pos.select(*df.columns, (F.col("_pos") / F.lit(page_size)).cast("long").alias("page"))
+    local = with_part.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1)
+    return local.join(offsets, "_part").withColumn("_pos", F.col("_offset") + F.col("_local")).drop("_part", "_offset", "_local")
 
 
 # -- the arrival log ---------------------------------------------------------------------
