@@ -67,3 +67,66 @@ def block_size_sql(hash_col: str = "hash", header: str = "header", body: str = "
 def block_size(hash_col: str = "hash", header: str = "header", body: str = "body") -> Column:
     """Wire size of a block given the names of its hash, header and body columns."""
     return F.expr(block_size_sql(hash_col, header, body))
+
+
+# Reference SQL (DuckDB) for the same sizes, written as plain per-field CASE
+# expressions over an unnested tx list, as a check of the expression above.
+def _ref_varint(x: str) -> str:
+    # Varint bytes: one per 7 bits; thresholds 2^7, 2^14, ..., 2^56; negatives take 10.
+    steps = " ".join(f"WHEN {x} < {1 << (7 * k)} THEN {k}" for k in range(1, 9))
+    return f"(CASE WHEN {x} < 0 THEN 10 {steps} ELSE 9 END)"
+
+
+def _ref_bytes(x: str) -> str:
+    n = f"COALESCE(octet_length({x}), 0)"
+    return f"(CASE WHEN {n} > 0 THEN 1 + {_ref_varint(n)} + {n} ELSE 0 END)"
+
+
+def _ref_int(x: str) -> str:
+    return f"(CASE WHEN COALESCE({x}, 0) <> 0 THEN 1 + {_ref_varint(f'CAST({x} AS BIGINT)')} ELSE 0 END)"
+
+
+def _ref_fields(prefix: str, fields) -> str:
+    return " + ".join(
+        _ref_bytes(f"{prefix}.{f.name}") if f.dataType.typeName() == "binary" else _ref_int(f"{prefix}.{f.name}")
+        for f in fields
+    )
+
+
+def _ref_message(present: str, n: str) -> str:
+    return f"(CASE WHEN {present} THEN 1 + {_ref_varint(n)} + {n} ELSE 0 END)"
+
+
+def _block_sizes_sql() -> str:
+    from ledgerlake.functions.encoding import with_base58_sql
+
+    tx_body_fields = schemas.BLOCKS["body"].dataType["txs"].dataType.elementType["body"].dataType.fields
+    return with_base58_sql(
+        "SELECT hash AS bin FROM blocks",
+        f""", distinct_blocks AS (
+    SELECT hash, ANY_VALUE(header) AS header, ANY_VALUE(body) AS body FROM blocks GROUP BY hash
+), txs AS (
+    SELECT hash AS block_hash, UNNEST(body.txs) AS t FROM distinct_blocks WHERE COALESCE(LEN(body.txs), 0) > 0
+), tx_bodies AS (
+    SELECT block_hash, t, CASE WHEN t.body IS NULL THEN NULL ELSE {_ref_fields('t.body', tx_body_fields)} END AS body_len
+    FROM txs
+), tx_lengths AS (
+    SELECT block_hash, t, {_ref_bytes('t.hash')} + {_ref_message('body_len IS NOT NULL', 'COALESCE(body_len, 0)')} AS n
+    FROM tx_bodies
+), per_block AS (
+    SELECT block_hash, SUM(CASE WHEN t IS NULL THEN 0 ELSE 1 + {_ref_varint('n')} + n END) AS txs_len
+    FROM tx_lengths GROUP BY block_hash
+), parts AS (
+    SELECT d.hash, d.header, d.body, {_ref_fields('d.header', schemas.HEADER.fields)} AS header_len,
+           COALESCE(p.txs_len, 0) AS txs_len
+    FROM distinct_blocks d LEFT JOIN per_block p ON p.block_hash = d.hash
+)
+SELECT o.txt AS id,
+       CAST({_ref_bytes('hash')} + {_ref_message('header IS NOT NULL', 'header_len')}
+            + {_ref_message('body IS NOT NULL', 'txs_len')} AS BIGINT) AS size
+FROM parts JOIN b58_out o ON o.bin = parts.hash""",
+    )
+
+
+# Reference SQL over ``blocks``: the wire size of each distinct block.
+BLOCK_SIZES_SQL = _block_sizes_sql()
