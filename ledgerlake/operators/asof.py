@@ -55,6 +55,11 @@ def asof_latest(
         F.col(tiebreak).alias("_t"),
         F.struct(F.col(value).alias("v")).alias("_v"),
     ).withColumn("_r", F.floor(F.col("_p") / width))
+    # Only probed keys matter: states of other keys never reach a window.  The
+    # distinct probed keys are few next to the states (AQE broadcasts them
+    # when they are measured small), so a small batch of probes does not
+    # shuffle the whole history.
+    s = s.join(p.select("_k").distinct(), "_k", "left_semi")
 
     # States sort before probes at an equal position when the join is inclusive.
     state_kind, probe_kind = (0, 1) if inclusive else (1, 0)
