@@ -265,3 +265,31 @@ def current_addresses(name_states: DataFrame) -> DataFrame:
         F.col("r.block_no").alias("block_no"),
         F.when(enc.is_blank(F.col("r.destination")), F.lit("")).otherwise(enc.base58check(F.col("r.destination"))).alias("address"),
     )
+
+
+# Reference SQL over ``blocks`` and ``name_states``: names that did not
+# resolve where used (the parties of each tx's first copy, by height, block
+# hash and position, and each block's reward account), with their number of uses.
+UNRESOLVED_NAMES_SQL = with_base58_sql(
+    _REFERENCE_BINARIES,
+    f""", distinct_blocks AS (
+    SELECT hash, ANY_VALUE(header) AS header, ANY_VALUE(body) AS body FROM blocks GROUP BY hash
+), txs AS (
+    SELECT hash AS block_hash, header.block_no AS h, UNNEST(body.txs) AS tx, UNNEST(range(0, LEN(body.txs))) AS tx_index
+    FROM distinct_blocks WHERE COALESCE(LEN(body.txs), 0) > 0
+), first_txs AS (
+    SELECT * FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY tx.hash ORDER BY h, block_hash, tx_index) AS rn FROM txs
+    ) WHERE rn = 1
+), parties AS (
+    SELECT h, tx.body.account AS raw FROM first_txs
+    UNION ALL SELECT h, tx.body.recipient AS raw FROM first_txs
+    UNION ALL SELECT header.block_no AS h, header.consensus AS raw FROM distinct_blocks
+), named AS (
+    SELECT decode(raw) AS name, h FROM parties WHERE {needs_resolution_sql('raw')}
+)""" + _asof_sql("SELECT name, h FROM named") + f"""
+SELECT n.name, COUNT(*) AS uses
+FROM named n JOIN resolved r ON r.name = n.name AND r.h = n.h
+WHERE r.txt = '{UNRESOLVED_PREFIX}' || n.name
+GROUP BY n.name""",
+)
