@@ -6,11 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import encoding as enc
+from ledgerlake.functions.encoding import with_base58_sql
 from ledgerlake.functions.jsondecode import decode_result
 
 # Contract functions whose results describe a token.
 TOKEN_FUNCTIONS = ["name", "symbol", "totalSupply", "decimals"]
 
+# Reference SQL over ``blocks``: txs of distinct blocks with no recipient and a
+# payload holding every token keyword.  The keywords are ASCII, and ASCII bytes
+# never occur inside a multi-byte UTF-8 sequence, so matching the payload text
+# (invalid bytes replaced) finds exactly the byte matches.
+TOKEN_CANDIDATES_SQL = with_base58_sql(
+    "SELECT UNNEST(body.txs).hash AS bin FROM blocks",
+    """, distinct_blocks AS (
+    SELECT hash, ANY_VALUE(header) AS header, ANY_VALUE(body) AS body FROM blocks GROUP BY hash
+), txs AS (
+    SELECT header.block_no AS blockno, UNNEST(body.txs) AS tx
+    FROM distinct_blocks WHERE COALESCE(LEN(body.txs), 0) > 0
+)
+SELECT o.txt AS id, blockno, CAST(octet_length(tx.body.payload) AS BIGINT) AS payload_bytes
+FROM txs JOIN b58_out o ON o.bin = tx.hash
+WHERE COALESCE(octet_length(tx.body.recipient), 0) = 0
+  AND COALESCE(octet_length(tx.body.payload), 0) > 0
+  AND contains(decode(tx.body.payload, 'replace'), 'balanceOf')
+  AND contains(decode(tx.body.payload, 'replace'), 'transfer')
+  AND contains(decode(tx.body.payload, 'replace'), 'symbol')""",
+)
+
 
 def token_candidates(decoded: DataFrame) -> DataFrame:
     """Deployments (no recipient) whose payload holds every token keyword."""
