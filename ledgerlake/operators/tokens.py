@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import encoding as enc
-from ledgerlake.functions.encoding import with_base58_sql
+from ledgerlake.functions.encoding import account_text_sql, checksummed_sql, with_base58_sql
 from ledgerlake.functions.jsondecode import decode_result
 
 # Contract functions whose results describe a token.
@@ -33,6 +33,32 @@ WHERE COALESCE(octet_length(tx.body.recipient), 0) = 0
   AND contains(decode(tx.body.payload, 'replace'), 'symbol')""",
 )
 
+# Reference SQL over ``blocks`` and ``receipts``: token candidates confirmed
+# by a CREATED receipt of the same tx in the same block, with the contract.
+TOKEN_CREATIONS_SQL = with_base58_sql(
+    "SELECT UNNEST(body.txs).hash AS bin FROM blocks UNION ALL "
+    f"SELECT {checksummed_sql('contract_address')} AS bin FROM receipts",
+    f""", distinct_blocks AS (
+    SELECT hash, ANY_VALUE(header) AS header, ANY_VALUE(body) AS body FROM blocks GROUP BY hash
+), txs AS (
+    SELECT hash AS block_hash, header.block_no AS blockno, UNNEST(body.txs) AS tx
+    FROM distinct_blocks WHERE COALESCE(LEN(body.txs), 0) > 0
+), candidates AS (
+    SELECT block_hash, blockno, tx FROM txs
+    WHERE COALESCE(octet_length(tx.body.recipient), 0) = 0
+      AND COALESCE(octet_length(tx.body.payload), 0) > 0
+      AND contains(decode(tx.body.payload, 'replace'), 'balanceOf')
+      AND contains(decode(tx.body.payload, 'replace'), 'transfer')
+      AND contains(decode(tx.body.payload, 'replace'), 'symbol')
+), created AS (
+    SELECT DISTINCT tx_hash, block_hash, contract_address FROM receipts WHERE status = 'CREATED'
+)
+SELECT o.txt AS id, c.blockno, {account_text_sql('r.contract_address')} AS contract
+FROM candidates c
+JOIN created r ON r.tx_hash = c.tx.hash AND r.block_hash = c.block_hash
+JOIN b58_out o ON o.bin = c.tx.hash""",
+)
+
 
 def token_candidates(decoded: DataFrame) -> DataFrame:
     """Deployments (no recipient) whose payload holds every token keyword."""
