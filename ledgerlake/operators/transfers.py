@@ -13,11 +13,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import encoding as enc
+from ledgerlake.functions.encoding import account_text_sql, checksummed_sql, with_base58_sql
 from ledgerlake.functions.jsondecode import decode_transfer_args
 from ledgerlake.operators.tokens import token_creations
 
 EVENT_KEYS = ["contract_address", "block_no", "block_hash", "tx_hash"]
 
+# Reference SQL over ``contract_events``: each distinct ``transfer`` event with
+# its zero-based position among its contract's transfer events in the block.
+TRANSFER_ORDINALS_SQL = with_base58_sql(
+    "SELECT block_hash AS bin FROM contract_events UNION ALL SELECT tx_hash AS bin FROM contract_events "
+    f"UNION ALL SELECT {checksummed_sql('contract_address')} AS bin FROM contract_events",
+    f""", events AS (
+    SELECT block_hash, tx_hash, event_idx, ANY_VALUE(contract_address) AS contract_address,
+           ANY_VALUE(tx_index) AS tx_index
+    FROM contract_events WHERE event_name = 'transfer' AND block_no >= 0
+    GROUP BY block_hash, tx_hash, event_idx
+), numbered AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY contract_address, block_hash ORDER BY tx_index, event_idx) - 1 AS ordinal
+    FROM events
+)
+SELECT {account_text_sql('n.contract_address')} AS contract, ob.txt AS block_hash, ot.txt AS tx_hash,
+       n.event_idx, CAST(n.ordinal AS BIGINT) AS ordinal
+FROM numbered n
+JOIN b58_out ob ON ob.bin = n.block_hash
+JOIN b58_out ot ON ot.bin = n.tx_hash""",
+)
+
 
 def transfer_events(events: DataFrame) -> DataFrame:
     """De-duplicated events named exactly ``transfer``."""
