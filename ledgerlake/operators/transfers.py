@@ -40,6 +40,42 @@ JOIN b58_out ob ON ob.bin = n.block_hash
 JOIN b58_out ot ON ot.bin = n.tx_hash""",
 )
 
+# Reference SQL over ``blocks``, ``receipts`` and ``contract_events``: the
+# distinct transfer events of each eligible tx's contract in its block and tx.
+TRANSFER_EVENT_JOIN_SQL = with_base58_sql(
+    "SELECT tx_hash AS bin FROM contract_events",
+    """, distinct_blocks AS (
+    SELECT hash, ANY_VALUE(header) AS header, ANY_VALUE(body) AS body FROM blocks GROUP BY hash
+), txs AS (
+    SELECT hash AS block_hash, header.block_no AS block_no, UNNEST(body.txs) AS tx
+    FROM distinct_blocks WHERE COALESCE(LEN(body.txs), 0) > 0
+), created AS (
+    SELECT DISTINCT tx_hash, block_hash, contract_address FROM receipts WHERE status = 'CREATED'
+), eligible AS (
+    SELECT tx.body.recipient AS contract_address, block_no, block_hash, tx.hash AS tx_hash
+    FROM txs WHERE tx.body.type IN (5, 3)
+    UNION
+    SELECT r.contract_address, t.block_no, t.block_hash, t.tx.hash
+    FROM txs t JOIN created r ON r.tx_hash = t.tx.hash AND r.block_hash = t.block_hash
+    WHERE COALESCE(octet_length(t.tx.body.recipient), 0) = 0
+      AND COALESCE(octet_length(t.tx.body.payload), 0) > 0
+      AND contains(decode(t.tx.body.payload, 'replace'), 'balanceOf')
+      AND contains(decode(t.tx.body.payload, 'replace'), 'transfer')
+      AND contains(decode(t.tx.body.payload, 'replace'), 'symbol')
+), events AS (
+    SELECT block_hash, tx_hash, event_idx, ANY_VALUE(contract_address) AS contract_address,
+           ANY_VALUE(block_no) AS block_no, ANY_VALUE(tx_index) AS tx_index, ANY_VALUE(json_args) AS json_args
+    FROM contract_events WHERE event_name = 'transfer'
+    GROUP BY block_hash, tx_hash, event_idx
+)
+SELECT o.txt AS tx_id, e.event_idx, e.tx_index, e.json_args
+FROM events e
+JOIN (SELECT DISTINCT * FROM eligible WHERE COALESCE(octet_length(contract_address), 0) > 0) g
+  ON g.contract_address = e.contract_address AND g.block_no = e.block_no
+ AND g.block_hash = e.block_hash AND g.tx_hash = e.tx_hash
+JOIN b58_out o ON o.bin = e.tx_hash""",
+)
+
 
 def transfer_events(events: DataFrame) -> DataFrame:
     """De-duplicated events named exactly ``transfer``."""
