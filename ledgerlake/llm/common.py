@@ -92,3 +92,11 @@ def with_scores(
 
     scored = documents.withColumn("score", score("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def small_or_not(df: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
+    """``df``, a stored table of short rows, marked for broadcast if it has at most ``most_rows``.
+
+    A larger table is joined by shuffling, with the same result.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df

@@ -10,11 +10,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import labelled_sample, read_table, remainder
+from ledgerlake.llm.common import labelled_sample, read_table, remainder, small_or_not, stored, text_key
+from ledgerlake.llm.decontaminate import find_benchmark_passages
 from ledgerlake.llm.license_scan import scan_licenses
 from ledgerlake.llm.license_texts import LICENSE_TEXTS
+from ledgerlake.llm.neighbours import nearest
 from ledgerlake.llm.packing import pack
+from ledgerlake.llm.personal_data import PATTERNS, detect_personal_data
 from ledgerlake.llm.quality import fit_quality, score_quality
+from ledgerlake.llm.repeats import remove_repeats
 from ledgerlake.llm.simhash import simhash_groups
 from ledgerlake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from ledgerlake.llm.url_rules import judge_urls
@@ -89,3 +93,36 @@ def page_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document that repeats a benchmark item, with the item and where it stands."""
+    documents, benchmark = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
+    found = stored(find_benchmark_passages(documents, benchmark), "overlaps")
+    keyed = documents.select("doc_id", text_key(F.col("text")).alias("key"))
+    return keyed.join(small_or_not(found), "key").select("doc_id", "item_id", "first_word", "similarity")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    found = detect_personal_data(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    joined = "array_join(transform({0}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    counts = {f"n_{kind}": F.expr(f"bigint(size(filter(spans, s -> s.kind = '{kind}')))") for kind in PATTERNS}
+    return found.select(
+        "doc_id",
+        *[count.alias(name) for name, count in counts.items()],
+        F.sha2(F.expr(joined.format("filter(spans, s -> s.kind != 'id')")), 256).alias("base_sha256"),
+        F.expr(joined.format("spans")).alias("spans"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    ship_library(spark)
+    return nearest(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that stand elsewhere too."""
+    ship_library(spark)
+    return remove_repeats(read_table(spark, sf_dir, "documents")).drop("kept")

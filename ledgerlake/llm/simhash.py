@@ -234,11 +234,10 @@ def keep_one_of_each_group(documents: DataFrame, shingle: int = 3, max_bits: int
     """``documents`` without near copies: the row with the smallest ``doc_id`` of each group stays.
 
     Of rows that share this id, or have none, one stays.  Columns stay as they are.
-    ``documents`` must be read from files, so that its rows are numbered alike twice.
+    The numbered rows are stored, so that both reads see the same numbers.
     """
-    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", F.monotonically_increasing_id().alias("n"))
-    numbered = documents.withColumn("row_order", order)
-    groups = simhash_groups(numbered.select("row_order", "text"), "row_order", shingle, max_bits)
-    kept = groups.where("row_order = component_id").select(F.col("row_order.n").alias("row_no"))
-    rows = documents.withColumn("row_no", F.monotonically_increasing_id())
-    return rows.join(kept, "row_no", "left_semi").drop("row_no")
+    rows = stored(documents.withColumn("row_no", F.monotonically_increasing_id()), "numbered")
+    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_no").alias("row_order")
+    groups = simhash_groups(rows.select(order, "text"), "row_order", shingle, max_bits)
+    kept = groups.where("row_order = component_id").select(F.col("row_order.row_no").alias("row_no"))
+    return rows.join(kept, "row_no", "left_semi").select(*documents.columns)

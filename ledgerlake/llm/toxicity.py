@@ -67,15 +67,15 @@ def fit_toxicity(
     smoothing: float = 0.008,
     least_ratio: float = 1.2,
     rounds: int = 2,
-    epochs: int = 5,
+    steps: int = 20_000,
     rate: float = 0.05,
 ) -> ToxicityModel:
     """Learn from ``rows`` (text, label), which must be a stored, bounded table.
 
     Each partition counts in how many documents each n-gram stands, and the sums
     give the log-count ratios.  Ratios nearer to 0 than ``least_ratio`` tell
-    nothing and become 0.  Then, ``rounds`` times, each partition improves the
-    current weights on its own rows, and the driver takes their mean.  With one
+    nothing and become 0, as do those within three deviations of chance.  Then, ``rounds`` times, each partition improves the
+    current weights on its own rows for about ``steps`` steps, and the driver takes their mean.  With one
     class only, or no rows, every text gets the share of toxic rows.
     """
     size = 1 << features.bits
@@ -96,7 +96,9 @@ def fit_toxicity(
         return ToxicityModel(features, np.zeros(size, np.float32), bias)
     extra = max(2.0, smoothing * docs.sum())  # documents that are thought to hold each n-gram, in both classes alike
     ratios = np.log((one + extra * prior[1]) / docs[1]) - np.log((zero + extra * prior[0]) / docs[0])
-    ratios = np.where(np.abs(ratios) >= least_ratio, ratios, 0).astype(np.float32)
+    expected = (zero + one) * prior[1]
+    telling = (np.abs(ratios) >= least_ratio) & (np.abs(one - expected) >= 3 * np.sqrt(expected + 1))
+    ratios = np.where(telling, ratios, 0).astype(np.float32)
     weights = np.full(size, 0.3, np.float32)
 
     for turn in range(rounds):
@@ -107,8 +109,9 @@ def fit_toxicity(
                 for text, label in zip(batch["text"], batch["label"]):
                     examples.append((ngram_slots(text, features, wanted), float(label > 0)))
             weights, order = weights.copy(), np.random.default_rng(turn)
-            for epoch in range(epochs):
-                step = rate / (1 + epoch + turn * epochs)
+            passes = -(-steps // len(examples)) if examples else 0
+            for epoch in range(passes):
+                step = rate / (1 + 4 * (turn + epoch / passes))
                 for i in order.permutation(len(examples)):
                     slots, label = examples[i]
                     scaled = ratios[slots]

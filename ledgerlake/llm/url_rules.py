@@ -14,6 +14,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.common import stored
+
 PREFIX_HEX = 8
 
 
@@ -43,11 +45,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     lengths = [r[0] for r in rules.select(F.length("path")).distinct().collect() if r[0] is not None]
 
     host, path = url_parts(F.col("url"))
-    rows = (
-        pages.drop("host", "path", "rule", "verdict")
-        .withColumns({"host": host, "path": path})
-        .withColumn("row_no", F.monotonically_increasing_id())
-    )
+    rows = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host, "path": path})
+    rows = stored(rows.withColumn("row_no", F.monotonically_increasing_id()), "urls")
     labels = F.split("host", r"\.")
     suffixes = F.transform(
         F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
