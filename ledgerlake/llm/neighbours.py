@@ -138,7 +138,7 @@ def nearest(
         rows.distinct().withColumn("copy", copy).where(F.col("copy") <= k + 1)
         .groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")),
         "vectors",
-    )
+    )
     norm = F.expr("aggregate(vector, 0D, (s, x) -> s + double(x) * double(x))")
     count, longest = points.agg(F.count("*"), F.max(norm)).first()
     longest = float(longest or 0)
@@ -169,7 +169,7 @@ def nearest(
             packed, vectors=matrix[order], copies=np.concatenate(ids), edges=np.cumsum([0, *map(len, ids)]),
             starts=np.cumsum([0, *map(len, leaves)]),
             low=np.array([flat[x].min(axis=0) for x in leaves]), high=np.array([flat[x].max(axis=0) for x in leaves]),
-        )
+        )
         place = int(block["cell"].iloc[0]) * 1_000_000 + int(block["cut"].iloc[0])
         return pd.DataFrame(
             {"block": [place], "low": [flat.min(axis=0)], "high": [flat.max(axis=0)], "tree": [packed.getvalue()]}

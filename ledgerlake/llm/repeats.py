@@ -19,6 +19,7 @@ from hashlib import sha256
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,8 @@ LENGTH, GRAM = 200, 50
 LEFT = LENGTH - GRAM
 FILTER_BITS, SLICE_BITS = 27, 6
 CHUNK = 1 << 22
-PLACE_SUFFIXES = 100_000
+PLACE_SUFFIXES = 50_000
+RUN_BYTES = 1 << 23
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 
 
@@ -160,7 +162,11 @@ def repeated_offsets(common: np.ndarray, rights: np.ndarray, lefts: np.ndarray,
 
 
 def _arrays(*arrays: np.ndarray) -> list[bytes]:
-    return [a.tobytes() for a in arrays]
+    return [zstandard.compress(a.tobytes()) for a in arrays]
+
+
+def _array(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), kind)
 
 
 def _distinct(batch: pd.DataFrame) -> Iterator[tuple[int, int, np.ndarray, int]]:
@@ -186,7 +192,7 @@ def removable_ranges(documents: DataFrame) -> DataFrame:
         texts.mapInPandas(count, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
         .where("times > 1").withColumn("slice", F.shiftrightunsigned("gram", shift)),
         "repeated-grams",
-    )
+    )
     bits = FILTER_BITS - SLICE_BITS
 
     def mark(slice_: pd.DataFrame) -> pd.DataFrame:
@@ -205,12 +211,25 @@ def removable_ranges(documents: DataFrame) -> DataFrame:
     wanted = spark.sparkContext.broadcast(table.ravel())
     places = np.uint64(-(-total // PLACE_SUFFIXES) or 1)
 
+    def sorted_runs(entries: dict[int, dict[tuple[bytes, bytes], list[tuple[int, int, int]]]], weights: dict) -> Iterator[pd.DataFrame]:
+        for place, found in entries.items():
+            order = sorted(found)
+            common, rest = front_code([right for right, _ in order])
+            lefts = [left for _, left in order]
+            spots = np.array([s for e in order for s in found[e]], np.int64)
+            run = _arrays(
+                common, np.array([len(r) for r in rest], np.uint8), np.frombuffer(b"".join(rest), np.uint8),
+                np.array([len(x) for x in lefts], np.uint8), np.frombuffer(b"".join(lefts), np.uint8),
+                np.array([min(weights[e], 2) for e in order], np.uint8),
+            )
+            where = _arrays(spots, np.array([len(found[e]) for e in order], np.int32))
+            yield pd.DataFrame({"place": [place], "run": [run], "spots": [where]})
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Sorted, front-coded runs of a batch's suffixes, one for each place, with where they stand."""
+        """Sorted, front-coded runs of suffixes, one for each place and ``RUN_BYTES`` of text, with where they stand."""
         flags = wanted.value
         for batch in batches:
-            entries: dict[int, dict[tuple[bytes, bytes], list[tuple[int, int, int]]]] = {}
-            weights: dict[tuple[bytes, bytes], int] = {}
+            entries, weights, size = {}, {}, 0
             for a, b, data, times in _distinct(batch):
                 at, hashes = anchors(data)
                 slot = hashes >> np.uint64(64 - FILTER_BITS)
@@ -220,20 +239,11 @@ def removable_ranges(documents: DataFrame) -> DataFrame:
                     entry = whole[i : i + LENGTH], whole[max(i - LEFT, 0) : i]
                     entries.setdefault(place, {}).setdefault(entry, []).append((a, b, i))
                     weights[entry] = weights.get(entry, 0) + times
-            for place, found in entries.items():
-                order = sorted(found)
-                common, rest = front_code([right for right, _ in order])
-                lefts = [left for _, left in order]
-                spots = np.array([s for e in order for s in found[e]], np.int64)
-                yield pd.DataFrame({
-                    "place": [place],
-                    "run": [_arrays(
-                        common, np.array([len(r) for r in rest], np.uint8), np.frombuffer(b"".join(rest), np.uint8),
-                        np.array([len(x) for x in lefts], np.uint8), np.frombuffer(b"".join(lefts), np.uint8),
-                        np.array([min(weights[e], 2) for e in order], np.uint8),
-                    )],
-                    "spots": [_arrays(spots, np.array([len(found[e]) for e in order], np.int32))],
-                })
+                size += len(whole)
+                if size > RUN_BYTES:
+                    yield from sorted_runs(entries, weights)
+                    entries, weights, size = {}, {}, 0
+            yield from sorted_runs(entries, weights)
 
     runs = texts.mapInPandas(cut, "place long, run array<binary>, spots array<binary>")
     runs = stored(runs.withColumn("run_no", F.monotonically_increasing_id()), "runs")
@@ -241,7 +251,7 @@ def removable_ranges(documents: DataFrame) -> DataFrame:
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         coded, lefts, sizes, copies = [], [], [], []
         for run in group["run"]:
-            common, lengths, rest, before, left, times = (np.frombuffer(x, np.uint8) for x in run)
+            common, lengths, rest, before, left, times = (_array(x, np.uint8) for x in run)
             ends, tail = np.cumsum(lengths, dtype=np.int64).tolist(), rest.tobytes()
             coded.append((common.tolist(), [tail[i:j] for i, j in zip([0, *ends], ends)]))
             matrix = np.zeros((len(before), LEFT), np.uint8)
@@ -269,12 +279,12 @@ def removable_ranges(documents: DataFrame) -> DataFrame:
         """From marks of entries to ranges of bytes, wherever an entry stands."""
         for batch in batches:
             for (spots, times), marks in zip(batch["spots"], batch["marks"]):
-                times = np.frombuffer(times, np.int32)
+                times = _array(times, np.int32)
                 marks = np.frombuffer(marks, np.uint8).reshape(len(times), -1)
                 flags = np.pad(np.unpackbits(marks, axis=1)[:, : LEFT + 1].astype(np.int8), ((0, 0), (1, 1)))
                 entry, low = np.nonzero(np.diff(flags, axis=1) == 1)
                 high = np.nonzero(np.diff(flags, axis=1) == -1)[1] - 1
-                spots, first = np.frombuffer(spots, np.int64).reshape(-1, 3), np.cumsum(times) - times
+                spots, first = _array(spots, np.int64).reshape(-1, 3), np.cumsum(times) - times
                 each = np.repeat(np.arange(len(entry)), times[entry])
                 spot = spots[np.arange(len(each)) - np.repeat(np.cumsum(times[entry]) - times[entry], times[entry]) + first[entry[each]]]
                 yield pd.DataFrame(
