@@ -65,7 +65,8 @@ def find_benchmark_passages(
 
     Windows that share no shingle with any item have similarity 0, so only those
     get a fingerprint in which a shingle stands where it stands in an item of the
-    window's length.  Items of fewer than five words have no shingle and match
+    window's length.  Where the text starts or ends within a window, the window
+    is as much shorter.  Items of fewer than five words have no shingle and match
     nothing, nor do null and short texts.  Equal texts are examined once.  At
     similarity 0.8 two fingerprints differ in about 10 bits; the default ``radius``
     leaves room for chance.
@@ -84,7 +85,6 @@ def find_benchmark_passages(
         rows.select("key", F.posexplode(shingles("words")).alias("at", "gram"))
         .join(small_or_not(item_grams), "gram")
         .select("key", (F.col("at") - F.col("place")).alias("first_word"), "length")
-        .where("first_word >= 0")
         .distinct(),
         "spots",
     )
@@ -99,8 +99,15 @@ def find_benchmark_passages(
         texts.select("key", text_words(F.col("text")).alias("words"))
         .select("key", shingles("words").alias("grams"))
         .join(spots, "key")
-        .select("key", "first_word", "length", F.expr(f"slice(grams, first_word + 1, length - {SHINGLE - 1})").alias("window"))
-        .where(F.size("window") == F.col("length") - (SHINGLE - 1))
+        .select(
+            "key",
+            F.greatest("first_word", F.lit(0)).alias("first_word"),
+            "length",
+            F.expr(
+                f"slice(grams, greatest(first_word, 0) + 1, length - {SHINGLE - 1} + least(first_word, 0))"
+            ).alias("window"),
+        )
+        .where(F.size("window") > 0)
     )
     printed = stored(windows.withColumn("print", simhash("window")), "windows")
     wanted = items.withColumn("item_print", simhash("item_grams"))
@@ -118,5 +125,5 @@ def find_benchmark_passages(
 def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that repeat no benchmark item; all columns stay."""
     found = stored(find_benchmark_passages(documents, benchmark).select("key").distinct(), "leaks")
-    rows = documents.withColumn("text_key_", text_key(F.col("text")))
-    return rows.join(small_or_not(found), rows.text_key_ == found.key, "left_anti").drop("text_key_")
+    rows = documents.select(F.struct("*").alias("row"), text_key(F.col("text")).alias("key"))
+    return rows.join(small_or_not(found), "key", "left_anti").select("row.*")

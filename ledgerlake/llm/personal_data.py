@@ -57,10 +57,9 @@ def _valid(kind: str, spans: Column) -> Column:
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
-    """``documents`` with a row number and an array of spans for each kind and for ``candidates``, stored."""
-    rows = documents.withColumn("row_no", F.monotonically_increasing_id()).withColumn(
-        "text", F.coalesce("text", F.lit(""))
-    )
+    """Each row of ``documents`` as ``row``, with a number, its text, and arrays of spans by kind and of ``candidates``."""
+    text, number = F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row_no")
+    rows = documents.select(F.struct("*").alias("row"), text, number)
     rows = rows.withColumns({kind: _spans(PATTERNS[kind], HINTS[kind]) for kind in PATTERNS})
     rows = rows.withColumns({kind: _valid(kind, kind) for kind in PATTERNS})
     known = " or ".join(f"exists({kind}, y -> x.start < y.end and y.start < x.end)" for kind in PATTERNS)
@@ -117,9 +116,8 @@ def detect_personal_data(documents: DataFrame, least_confidence: float = 0.8) ->
     its context gives away.  Null texts count as empty; every row stays.
     """
     kinds = [*PATTERNS, "candidates"]
-    columns = [c for c in documents.columns if c not in (*kinds, "row_no", "spans", "learnt")]
-    rows = find_personal_data(documents.select(*columns))
-    rows = stored(rows.select(*columns, "row_no", F.concat(*map(_with_context, kinds)).alias("marks")), "spans")
+    rows = find_personal_data(documents)
+    rows = stored(rows.select("row", "row_no", F.concat(*map(_with_context, kinds)).alias("marks")), "spans")
     marks = rows.where(F.size("marks") > 0).select("row_no", F.inline("marks"))
     edges = marks.where("pattern is not null").select(
         "pattern", F.col("value").alias("instance"), (F.col("kind") != "candidates").alias("seed")
@@ -132,17 +130,21 @@ def detect_personal_data(documents: DataFrame, least_confidence: float = 0.8) ->
         .agg(F.array_sort(F.collect_list(F.struct(F.lit("id").alias("kind"), "start", "end"))).alias("learnt"))
     )
     base = F.expr("transform(filter(marks, x -> x.kind != 'candidates'), x -> struct(x.kind, x.start, x.end))")
+    columns = [F.col(f"row.`{c}`") for c in documents.columns if c != "spans"]
     spans = F.concat(base, F.coalesce("learnt", F.array().cast("array<struct<kind:string,start:long,end:long>>")))
     return rows.join(small_or_not(stored(learnt, "learnt")), "row_no", "left").select(*columns, spans.alias("spans"))
 
 
 def redact(documents: DataFrame) -> DataFrame:
     """``documents`` with each span of personal data in ``text`` replaced by its kind in brackets."""
-    found = detect_personal_data(documents)
+    others = [c for c in documents.columns if c != "text"]
+    whole = documents.select(F.struct(*others).alias("whole"), "text")
+    found = detect_personal_data(whole)
     text = F.expr(
         """aggregate(array_sort(transform(spans, s -> struct(s.start, s.end, s.kind))), struct(0L as at, '' as done),
         (a, s) -> if(s.end <= a.at, a, struct(s.end as at,
             concat(a.done, substring(text, int(a.at + 1), int(greatest(s.start - a.at, 0))), '[', upper(s.kind), ']') as done)),
         a -> concat(a.done, substring(text, int(a.at + 1))))"""
     )
-    return found.withColumn("text", F.when(F.size("spans") > 0, text).otherwise(F.col("text"))).select(*documents.columns)
+    changed = F.when(F.size("spans") > 0, text).otherwise(F.col("text")).alias("text")
+    return found.select(*[changed if c == "text" else F.col(f"whole.`{c}`") for c in documents.columns])

@@ -236,8 +236,9 @@ def keep_one_of_each_group(documents: DataFrame, shingle: int = 3, max_bits: int
     Of rows that share this id, or have none, one stays.  Columns stay as they are.
     The numbered rows are stored, so that both reads see the same numbers.
     """
-    rows = stored(documents.withColumn("row_no", F.monotonically_increasing_id()), "numbered")
-    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_no").alias("row_order")
-    groups = simhash_groups(rows.select(order, "text"), "row_order", shingle, max_bits)
+    whole = documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_no"))
+    rows = stored(whole, "numbered")
+    order = F.struct(F.col("row.doc_id").isNull().alias("none"), "row.doc_id", "row_no").alias("row_order")
+    groups = simhash_groups(rows.select(order, "row.text"), "row_order", shingle, max_bits)
     kept = groups.where("row_order = component_id").select(F.col("row_order.row_no").alias("row_no"))
-    return rows.join(kept, "row_no", "left_semi").select(*documents.columns)
+    return rows.join(kept, "row_no", "left_semi").select("row.*")

@@ -45,8 +45,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     lengths = [r[0] for r in rules.select(F.length("path")).distinct().collect() if r[0] is not None]
 
     host, path = url_parts(F.col("url"))
-    rows = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host, "path": path})
-    rows = stored(rows.withColumn("row_no", F.monotonically_increasing_id()), "urls")
+    number = F.monotonically_increasing_id().alias("row_no")
+    rows = stored(pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"), number), "urls")
     labels = F.split("host", r"\.")
     suffixes = F.transform(
         F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
@@ -68,10 +68,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
             ).alias("best")
         )
     )
-    return (
-        rows.join(found, "row_no", "left")
-        .withColumns(
-            {"rule": F.col("best.known_rule"), "verdict": F.coalesce("best.known_verdict", F.lit(default))}
-        )
-        .drop("row_no", "best")
+    others = [F.col(f"row.`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    verdict = F.coalesce("best.known_verdict", F.lit(default)).alias("verdict")
+    return rows.join(found, "row_no", "left").select(
+        *others, "host", "path", F.col("best.known_rule").alias("rule"), verdict
     )
