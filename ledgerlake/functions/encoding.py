@@ -145,8 +145,17 @@ def _base58_udf(values: pd.Series) -> pd.Series:
     return values.map(lambda raw: None if raw is None else _base58(bytes(raw)))
 
 
+def _decimal(number: int) -> str:
+    """Decimal digits of a number of any size; Python converts only a few thousand at once."""
+    if number.bit_length() < 10_000:
+        return str(number)
+    low = number.bit_length() * 3 // 20
+    upper, rest = divmod(number, 10**low)
+    return _decimal(upper) + _decimal(rest).zfill(low)
+
+
 def _digits(raw: bytes) -> str:
-    return str(int.from_bytes(raw, "big")) if raw else "0"
+    return _decimal(int.from_bytes(raw, "big")) if raw else "0"
 
 
 @F.pandas_udf(T.StringType())

@@ -43,7 +43,14 @@ def _reject_constant(name: str):
     raise ValueError(name)
 
 
-_DECODER = json.JSONDecoder(object_pairs_hook=_Object, parse_constant=_reject_constant)
+# No rule looks at a plain number's value, so integers of any length are only recognised.
+_DECODER = json.JSONDecoder(object_pairs_hook=_Object, parse_constant=_reject_constant, parse_int=len)
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def _valid(text: str) -> str:
+    """``text`` with U+FFFD for escaped halves of a surrogate pair, which no encoding can hold."""
+    return _LONE_SURROGATE.sub("\ufffd", text)
 
 
 def _text(raw) -> str:
@@ -75,7 +82,8 @@ def _bignum_digits(value):
         return None
     text = _last(value, "_bignum", fold=False)
     if isinstance(text, str) and _SIGNED_DIGITS.fullmatch(text):
-        return str(int(text))
+        digits = text.lstrip("+-").lstrip("0") or "0"
+        return f"-{digits}" if text[0] == "-" and digits != "0" else digits
     return None
 
 
@@ -98,10 +106,10 @@ def _decode_call(raw):
         return "", False, [], False
     args = _last(value, "Args", fold=True)
     if args is None:
-        return name or "", True, [], True
+        return _valid(name or ""), True, [], True
     if isinstance(args, list) and not isinstance(args, _Object) and all(isinstance(a, str) for a in args):
-        return name or "", True, list(args), True
-    return name or "", True, [], False
+        return _valid(name or ""), True, [_valid(a) for a in args], True
+    return _valid(name or ""), True, [], False
 
 
 @F.pandas_udf(CALL_TYPE)
@@ -143,8 +151,9 @@ def _decode_transfer(raw):
     sender, receiver, third = value[0], value[1], value[2]
     if not isinstance(sender, str) or not isinstance(receiver, str):
         return "bad_party", None, None, None, None, None
+    sender, receiver = _valid(sender), _valid(receiver)
     if isinstance(third, str):
-        return None, sender, receiver, "token", "1", third
+        return None, sender, receiver, "token", "1", _valid(third)
     digits = _bignum_digits(third)
     if digits is not None:
         return None, sender, receiver, "amount", digits, ""
@@ -181,7 +190,7 @@ def _decode_result(raw):
     if not ok:
         return False, "invalid", ""
     if isinstance(value, str):
-        return True, "string", value
+        return True, "string", _valid(value)
     digits = _bignum_digits(value)
     if digits is not None:
         return True, "bignum", digits

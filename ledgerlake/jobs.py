@@ -248,7 +248,7 @@ def transfer_event_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
     _prepare(spark)
-    e = transfers.with_ordinals(transfers.transfer_events(Sources(spark, data_dir).events()))
+    e = transfers.with_ordinals(transfers.transfer_events(Sources(spark, data_dir).events(F.col("event_name") == "transfer")))
     return e.select(
         enc.encode_account(F.col("contract_address")).alias("contract"),
         enc.base58(F.col("block_hash")).alias("block_hash"),
@@ -436,10 +436,14 @@ def _positions(df: DataFrame, order: list) -> DataFrame:
     A range-partitioned sort: each partition numbers its own rows, and the
     offset of a partition is the sum of the row counts of the partitions
     before it (one row per partition), so no task holds more than one range.
-    The order must be total (end it with a unique column).
+    The order must be total (end it with a unique column).  The ranges are
+    written out once: range bounds come from a sample, and evaluating them
+    twice could count rows in other ranges than those that number them.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    with_part = ranged.withColumn("_part", F.spark_partition_id())
+    spark = df.sparkSession
+    path = work_dir(spark, "ranges")
+    df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    with_part = spark.read.parquet(path)
     counts = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -723,7 +727,7 @@ def stream_batch_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
     top = alive.join(keys.groupBy().agg(F.max("seq").alias("seq")), "seq").select("h").collect()
     survivors = arrivals.join(alive.select("seq"), "seq", "left_semi").drop("seq")
     if top:
-        fills = distinct_blocks(read_blocks(spark, data_dir, 0, int(top[0][0]) - 1))
+        fills = distinct_blocks(read_blocks(spark, data_dir, 0, int(top[0][0])).where(F.col("header.block_no") < int(top[0][0])))
         covered = alive.select(F.col("h").alias("covered")).distinct()
         fills = fills.join(covered, fills["header.block_no"] == covered["covered"], "left_anti")
         blockset = survivors.unionByName(fills)

@@ -111,9 +111,9 @@ def decimals_byte(value) -> "F.Column":
     10^8 is a multiple of 256, so the last eight digits decide the remainder
     and numbers of any length are handled without overflow.
     """
-    is_int = value.rlike(r"^[+-]?[0-9]+$")
+    is_int = value.rlike(r"^[+-]?[0-9]+\z")
     digits = F.regexp_replace(value, r"^[+-]", "")
-    low = F.substring(F.lpad(digits, 8, "0"), -8, 8).cast("int")
+    low = F.right(digits, F.lit(8)).try_cast("int")
     signed = F.when(value.startswith("-"), -low).otherwise(low)
     return F.when(is_int, F.pmod(signed, F.lit(256))).otherwise(F.lit(0)).cast("smallint")
 

@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import blocks as blk
 from ledgerlake.operators import names, tokens, transactions, transfers
@@ -36,11 +37,11 @@ class Derivation:
 
     @cached_property
     def receipts(self) -> DataFrame:
-        return self.sources.receipts()
+        return self.sources.receipts(F.col("status") == "CREATED")
 
     @cached_property
     def events(self) -> DataFrame:
-        return self.sources.events()
+        return self.sources.events(F.col("event_name") == "transfer")
 
     @cached_property
     def txs(self) -> DataFrame:

@@ -71,6 +71,8 @@ class Sources:
 
     ``lo``/``hi`` limit the height-keyed side tables (receipts and events) to
     the block range being derived, which prunes the largest table at the scan.
+    Copies of a row are identical, so ``only`` filters before they are removed
+    and reaches the scan too.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, lo: int = 0, hi: int = -1):
@@ -79,15 +81,15 @@ class Sources:
         self.lo = lo
         self.hi = hi
 
-    def receipts(self, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    def receipts(self, only: Column | None = None, lo: int | None = None, hi: int | None = None) -> DataFrame:
         df = read_export(self.spark, self.data_dir, "receipts")
         df = df.filter(height_in_range(F.col("block_no"), self.lo if lo is None else lo, self.hi if hi is None else hi))
-        return distinct_receipts(df)
+        return distinct_receipts(df if only is None else df.where(only))
 
-    def events(self, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    def events(self, only: Column | None = None, lo: int | None = None, hi: int | None = None) -> DataFrame:
         df = read_export(self.spark, self.data_dir, "contract_events")
         df = df.filter(height_in_range(F.col("block_no"), self.lo if lo is None else lo, self.hi if hi is None else hi))
-        return distinct_events(df)
+        return distinct_events(df if only is None else df.where(only))
 
     def name_states(self, hi: int | None = None) -> DataFrame:
         # Name resolution needs the whole history up to the top of the range.

@@ -80,3 +80,39 @@ def test_udfs_on_spark(spark):
     got = df.select(jd.decode_call(F.col("p")).alias("c")).select("c.*").collect()
     assert tuple(got[0]) == ("a", True, ["x"], True)
     assert tuple(got[1]) == ("", False, [], False)
+
+
+def test_odd_payloads_through_spark(spark):
+    # Made-up payloads: half a surrogate pair, and numbers longer than Python converts at once.
+    long_digits = "9" * 5000
+    rows = [
+        (b'{"Name":"a\\ud800"}', '["x\\udc00","y",{"_bignum":"0%s"}]' % long_digits, long_digits),
+        (b'{"Name":"b","n":%s}' % long_digits.encode(), "[]", '{"_bignum":"-000"}'),
+    ]
+    df = spark.createDataFrame(rows, "payload binary, args string, result string")
+    got = df.select(
+        jd.decode_call(F.col("payload")).alias("c"),
+        jd.decode_transfer_args(F.col("args")).alias("t"),
+        jd.decode_result(F.col("result")).alias("r"),
+    ).collect()
+    assert [(g.c.call_name, g.c.name_ok) for g in got] == [("a�", True), ("b", True)]
+    assert (got[0].t.sender, got[0].t.digits) == ("x�", long_digits)
+    assert (got[0].r.ok, got[0].r.kind) == (True, "raw")
+    assert (got[1].r.kind, got[1].r.text) == ("bignum", "0")
+
+
+def test_decimals_of_long_and_odd_numbers(spark):
+    values = {"123456789": 21, "1000000001": 1, "18\n": 0, "-1": 255, "18": 18, "": 0, "x": 0}
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    assert {r.v: r.d for r in df.select("v", decimals_byte(F.col("v")).alias("d")).collect()} == values
+
+
+def test_digits_of_long_amounts():
+    from ledgerlake.functions.encoding import _digits
+
+    raw = bytes(range(1, 201)) * 10
+    digits, number = _digits(raw), 0
+    for i in range(0, len(digits), 1000):
+        part = digits[i : i + 1000]
+        number = number * 10 ** len(part) + int(part)
+    assert number == int.from_bytes(raw, "big")
