@@ -41,7 +41,8 @@ def labelled_sample(
 
     Rows are chosen by a hash of their id, so the sample is the same in each
     run.  A document with several labels gets the largest one; null labels and
-    ids are left out.  The ids are broadcast: there are at most about
+    ids are left out.  The result has at most ``parts`` partitions, whatever the
+    session's settings, since each one sends a model to the driver.  The ids are broadcast: there are at most about
     ``max_rows`` of them, whatever the size of the tables.
     """
     known = (
@@ -55,7 +56,7 @@ def labelled_sample(
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(slots)) < int(slots * max_rows / total))
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = texts.join(F.broadcast(known), "doc_id").select("text", "label")
-    return stored(rows.repartition(parts, F.xxhash64("text")), "labelled")
+    return stored(rows.repartition(parts, F.xxhash64("text")), "labelled").coalesce(parts)
 
 
 def partial_results(

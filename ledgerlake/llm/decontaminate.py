@@ -74,7 +74,8 @@ def find_benchmark_passages(
     items = stored(
         benchmark.select("item_id", text_words(F.col("text")).alias("words"))
         .where(F.size("words") >= SHINGLE)
-        .select("item_id", F.size("words").alias("length"), shingles("words").alias("item_grams")),
+        .select("item_id", F.size("words").alias("length"), shingles("words").alias("item_grams"))
+        .withColumn("item_no", F.monotonically_increasing_id()),
         "items",
     )
     item_grams = stored(
@@ -110,15 +111,17 @@ def find_benchmark_passages(
         .where(F.size("window") > 0)
     )
     printed = stored(windows.withColumn("print", simhash("window")), "windows")
-    wanted = items.withColumn("item_print", simhash("item_grams"))
+    wanted = items.select("item_no", "length", simhash("item_grams").alias("item_print"))
     keys = wanted.select("*", _blocks("item_print", radius // len(BLOCKS)).alias("part"))
     near = printed.select("*", _blocks("print", 0).alias("part")).join(keys, ["length", "part"])
     return (
         near.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
-        .dropDuplicates(["key", "first_word", "item_id"])
+        .dropDuplicates(["key", "first_word", "length", "item_no"])
+        .join(items.select("item_no", "item_id", "item_grams"), "item_no")
         .withColumn("similarity", similarity("window", "item_grams"))
         .where(F.col("similarity") >= least)
         .select("key", "item_id", "first_word", "similarity")
+        .distinct()
     )
 
 
