@@ -29,6 +29,8 @@ LENGTH, GRAM = 200, 50
 LEFT = LENGTH - GRAM
 FILTER_BITS, SLICE_BITS = 27, 6
 CHUNK = 1 << 22
+ANCHOR_BLOCK = 1 << 13
+SPOT_ROWS_BITS = 4
 PLACE_SUFFIXES = 50_000
 RUN_BYTES = 1 << 23
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
@@ -58,23 +60,34 @@ def _sliding(values: np.ndarray, width: int, best: np.ufunc, none: int) -> np.nd
     return best(back[: len(values) - width + 1], ahead[width - 1 : len(values)])
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places whose hash is the smallest of some window, and these hashes.
+def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Places whose hash is the smallest of some window, these hashes, and the first and last start of such windows.
 
-    Texts are read in overlapping chunks, so memory is bounded for any length.
+    The windows that a place is the anchor of start next to each other.  Texts
+    are read in overlapping chunks, so memory is bounded for any length.
     """
-    width, places, hashes = LEFT + 1, [], []
+    width, places, hashes, firsts, lasts = LEFT + 1, [], [], [], []
     for start in range(0, max(len(data) - LENGTH + 1, 0), CHUNK):
         part = gram_hashes(data[start : start + CHUNK + LENGTH - 1], GRAM)
         least = _sliding(part, width, np.minimum, 2**64 - 1)
         edge = np.zeros(width - 1, np.uint64)
-        chosen = np.flatnonzero(_sliding(np.concatenate((edge, least, edge)), width, np.maximum, 0) == part)
+        padded = np.concatenate((edge, least, edge))
+        chosen = np.flatnonzero(_sliding(padded, width, np.maximum, 0) == part)
+        around = np.lib.stride_tricks.sliding_window_view(padded, width)
+        for some in np.array_split(chosen, len(chosen) // ANCHOR_BLOCK + 1):
+            anchored = around[some] == part[some, None]
+            firsts.append(some - LEFT + anchored.argmax(axis=1) + start)
+            lasts.append(firsts[-1] + anchored.sum(axis=1) - 1)
         places.append(chosen + start)
         hashes.append(part[chosen])
-    if not places:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    found, first = np.unique(np.concatenate(places), return_index=True)
-    return found, np.concatenate(hashes)[first]
+    if not sum(map(len, places)):
+        none = np.zeros(0, np.int64)
+        return none, np.zeros(0, np.uint64), none, none
+    places, hashes, firsts, lasts = (np.concatenate(x) for x in (places, hashes, firsts, lasts))
+    # A place in two chunks is found twice, and its windows continue from one to the other.
+    order = np.argsort(places, kind="stable")
+    found, groups = np.unique(places[order], return_index=True)
+    return found, hashes[order][groups], np.minimum.reduceat(firsts[order], groups), np.maximum.reduceat(lasts[order], groups)
 
 
 def shared(a: bytes, b: bytes, known: int) -> int:
@@ -231,12 +244,13 @@ def removable_ranges(documents: DataFrame) -> DataFrame:
         for batch in batches:
             entries, weights, size = {}, {}, 0
             for a, b, data, times in _distinct(batch):
-                at, hashes = anchors(data)
+                at, hashes, first, last = anchors(data)
                 slot = hashes >> np.uint64(64 - FILTER_BITS)
                 keep = (flags[(slot >> np.uint64(3)).astype(np.int64)] >> (7 - (slot & np.uint64(7))).astype(np.uint8)) & 1 > 0
                 whole = data.tobytes()
-                for i, place in zip(at[keep].tolist(), ((hashes[keep] >> np.uint64(3)) % places).tolist()):
-                    entry = whole[i : i + LENGTH], whole[max(i - LEFT, 0) : i]
+                dealt = (hashes[keep] >> np.uint64(3)) % places
+                for i, start, end, place in zip(*(x.tolist() for x in (at[keep], first[keep], last[keep] + LENGTH, dealt))):
+                    entry = whole[i:end], whole[start:i]
                     entries.setdefault(place, {}).setdefault(entry, []).append((a, b, i))
                     weights[entry] = weights.get(entry, 0) + times
                 size += len(whole)
@@ -246,9 +260,22 @@ def removable_ranges(documents: DataFrame) -> DataFrame:
             yield from sorted_runs(entries, weights)
 
     runs = texts.mapInPandas(cut, "place long, run array<binary>, spots array<binary>")
-    runs = stored(runs.withColumn("run_no", F.monotonically_increasing_id()), "runs")
+    runs = runs.withColumn("run_no", F.monotonically_increasing_id())
+    # Runs meet by place and are never stored.  Where their entries stand goes in small groups of its
+    # own, with negative numbers, so no task holds all the places of a passage that is everywhere.
+    none = F.lit(None).cast("array<binary>")
+    spot_group = -1 - F.shiftright("run_no", SPOT_ROWS_BITS)
+    dealt = runs.select(
+        "run_no",
+        F.inline(F.array(
+            F.struct(F.col("place").alias("part"), F.col("run").alias("run"), none.alias("spots")),
+            F.struct(spot_group.alias("part"), none.alias("run"), F.col("spots").alias("spots")),
+        )),
+    )
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
+        if group["part"].iat[0] < 0:
+            return group[["run_no", "spots"]].assign(marks=None)
         coded, lefts, sizes, copies = [], [], [], []
         for run in group["run"]:
             common, lengths, rest, before, left, times = (_array(x, np.uint8) for x in run)
@@ -271,9 +298,10 @@ def removable_ranges(documents: DataFrame) -> DataFrame:
             merged[:, 1], rights[nth], np.concatenate(lefts)[nth], np.concatenate(sizes)[nth], np.concatenate(copies)[nth].astype(np.int64)
         )
         packed = [np.packbits(marks[i:j], axis=1).tobytes() for i, j in zip(starts, starts[1:])]
-        return pd.DataFrame({"run_no": group["run_no"], "marks": packed})
+        return pd.DataFrame({"run_no": group["run_no"], "marks": packed, "spots": None})
 
-    judged = runs.select("place", "run_no", "run").groupBy("place").applyInPandas(merge, "run_no long, marks binary")
+    judged = stored(dealt.groupBy("part").applyInPandas(merge, "run_no long, marks binary, spots array<binary>"), "marks")
+    marks = judged.where("marks is not null").select("run_no", "marks")
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """From marks of entries to ranges of bytes, wherever an entry stands."""
@@ -291,7 +319,8 @@ def removable_ranges(documents: DataFrame) -> DataFrame:
                     {"a": spot[:, 0], "b": spot[:, 1], "start": spot[:, 2] - high[each], "end": spot[:, 2] - low[each] + LENGTH}
                 )
 
-    ranges = runs.select("run_no", "spots").join(judged, "run_no").mapInPandas(spread, "a long, b long, start long, end long")
+    spots = judged.where("spots is not null").select("run_no", "spots")
+    ranges = spots.join(marks, "run_no").mapInPandas(spread, "a long, b long, start long, end long")
     return ranges.groupBy("a", "b").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
 

@@ -207,6 +207,18 @@ def test_repeated_passages_equal_brute_force(spark):
     assert repeats.remove_repeats(df.limit(0)).count() == 0
 
 
+def test_anchors_do_not_depend_on_chunks(monkeypatch):
+    rng = np.random.default_rng(5)
+    data = rng.integers(97, 100, 5000).astype(np.uint8)
+    data[2000:3000] = 97
+    whole = repeats.anchors(data)
+    monkeypatch.setattr(repeats, "CHUNK", 300)
+    assert all(np.array_equal(a, b) for a, b in zip(whole, repeats.anchors(data)))
+    starts = {s for a, b in zip(whole[2], whole[3]) for s in range(a, b + 1)}
+    assert starts == set(range(len(data) - repeats.LENGTH + 1))
+    assert all(s <= at <= s + repeats.LEFT for at, a, b in zip(whole[0], whole[2], whole[3]) for s in (a, b))
+
+
 def test_url_rules(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block")]
     urls = {
