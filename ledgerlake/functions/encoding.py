@@ -154,6 +154,11 @@ def _decimal(number: int) -> str:
     return _decimal(upper) + _decimal(rest).zfill(low)
 
 
+def decimal_text(number: int) -> str:
+    """Decimal digits of a whole number of any size, with ``-`` if it is negative."""
+    return f"-{_decimal(-number)}" if number < 0 else _decimal(number)
+
+
 def _digits(raw: bytes) -> str:
     return _decimal(int.from_bytes(raw, "big")) if raw else "0"
 

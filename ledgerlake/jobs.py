@@ -20,13 +20,14 @@ from ledgerlake.functions import encoding as enc
 from ledgerlake.functions.encoding import with_base58_sql
 from ledgerlake.functions.jsondecode import decode_call
 from ledgerlake.operators import blocks as blk
-from ledgerlake.operators import chain, gaps, names, tokens, transactions, transfers
+from ledgerlake.operators import audit, balances, chain, gaps, names, tokens, transactions, transfers
 from ledgerlake import schemas
 from ledgerlake.plans import exports, loads
 from ledgerlake.plans.derive import DEFAULT_RANGE_WIDTH, Derivation, derivation
 from ledgerlake.plans.store import DEFAULT_BUCKET_SIZE, TableStore
 from ledgerlake.session import ship_library, work_dir
-from ledgerlake.sources.exports import Sources, distinct_blocks, read_blocks, read_export, table_path
+from ledgerlake.sources.exports import NoSources, Sources, distinct_blocks, read_blocks, read_export, surviving_blocks, table_path
+from ledgerlake.streaming import forks
 from ledgerlake.streaming.index import arrival_stream, run_index
 
 
@@ -619,6 +620,93 @@ def keyed_lookup(
     return rows
 
 
+def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two chains in one store, each under its own prefix; creating tables again keeps their rows.
+
+    ``chain_`` holds the exported chain with its side tables, ``side_`` the
+    surviving blocks of the second chain, which comes without any.
+    """
+    main = new_store(spark, "chains")
+    stores = [TableStore(spark, main.database, main.location, prefix=p).create() for p in ("chain_", "side_")]
+    loads.backfill(spark, data_dir, stores[0])
+    arrivals = read_export(spark, data_dir, "fork_arrivals")
+    alive = chain.survivors(chain.arrival_keys(arrivals))
+    side = Derivation(surviving_blocks(arrivals, alive), NoSources(spark), DEFAULT_RANGE_WIDTH)
+    try:
+        loads.write_derivation(stores[1], side)
+    finally:
+        side.release()
+    rows = []
+    for store in stores:
+        store.create()
+        for table in schemas.TABLES:
+            columns = [f"{f.name} {f.dataType.simpleString().upper()}" for f in store.read(table).schema]
+            rows.append((store.prefix, table, columns, store.count(table)))
+    return spark.createDataFrame(rows, "prefix STRING, table STRING, columns ARRAY<STRING>, rows BIGINT")
+
+
+# Columns of the stored tables that name an account, a token contract or a name.
+LOOKUP_COLUMNS = {
+    "block": ["reward_account"],
+    "tx": ["from", "to"],
+    "name": ["name", "address"],
+    "token": ["id"],
+    "token_transfer": ["address", "from", "to"],
+}
+
+
+def lookup_index(spark: SparkSession, data_dir: str, term: str | None = None) -> DataFrame:
+    """Every stored row that mentions a term, from one index over all five tables; without ``term`` the whole index.
+
+    The index is sorted by term and cut into ranges, also inside a very common
+    term, so a lookup skips the files and row groups of all other terms.
+    """
+    store = new_store(spark, "mentions")
+    loads.backfill(spark, data_dir, store)
+    parts = []
+    for table, roles in LOOKUP_COLUMNS.items():
+        pairs = F.array(*[F.struct(F.col(r).alias("term"), F.lit(r).alias("role")) for r in roles])
+        rows = store.read(table).select("id", F.col(schemas.HEIGHT_COLUMN[table]).alias("blockno"), F.explode(pairs).alias("m"))
+        parts.append(rows.select("m.term", F.lit(table).alias("table"), "m.role", "id", "blockno").where("term != ''"))
+    index = parts[0]
+    for part in parts[1:]:
+        index = index.unionByName(part)
+    name = f"`{store.database}`.`mentions`"
+    index.repartitionByRange("term", "id").sortWithinPartitions("term", "id").write.saveAsTable(name, format="parquet")
+    found = spark.table(name)
+    return found if term is None else found.where(F.col("term") == term)
+
+
+def token_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each holder of each token received, sent and has left, exactly."""
+    moved = _derivation(spark, data_dir).table("token_transfer")
+    totals = balances.account_totals(moved, ["address", "token_id"])
+    return totals.withColumnRenamed("movements", "transfers")
+
+
+def export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What doesn't fit together in an export, before it is indexed."""
+    _prepare(spark)
+    tables = (read_export(spark, data_dir, t) for t in ("blocks", "receipts", "contract_events"))
+    return audit.export_issues(*tables)
+
+
+# -- a second chain that forks often --------------------------------------------------------
+def _fork_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    _prepare(spark)
+    return forks.follow_txs(spark, table_path(data_dir, "fork_arrivals"), work_dir(spark, "fork-log"))
+
+
+def reorged_txs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that forks retracted, and the block each one ended up in, if any."""
+    return forks.retracted_txs(_fork_log(spark, data_dir))
+
+
+def live_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account sent and received on the chain that survives all forks."""
+    return forks.surviving_account_totals(_fork_log(spark, data_dir))
+
+
 # -- the streaming index ------------------------------------------------------------------
 def _stream(spark: SparkSession, data_dir: str, purpose: str, **kwargs):
     store = new_store(spark, purpose)

@@ -43,9 +43,10 @@ class TableStore:
     database: str
     location: str
     bucket_size: int = DEFAULT_BUCKET_SIZE
+    prefix: str = ""  # keeps the tables of several chains apart in one database
 
     def qualified(self, table: str) -> str:
-        return f"`{self.database}`.`{table}`"
+        return f"`{self.database}`.`{self.prefix}{table}`"
 
     # -- creation -----------------------------------------------------------------
     def create(self) -> "TableStore":

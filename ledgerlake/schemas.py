@@ -95,6 +95,7 @@ CONTRACT_RESULTS = T.StructType(
 INPUTS = {
     "blocks": BLOCKS,
     "block_arrivals": BLOCK_ARRIVALS,
+    "fork_arrivals": BLOCK_ARRIVALS,
     "receipts": RECEIPTS,
     "contract_events": CONTRACT_EVENTS,
     "name_states": NAME_STATES,

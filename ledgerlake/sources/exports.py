@@ -66,6 +66,11 @@ def distinct_contract_results(results: DataFrame) -> DataFrame:
     return results.dropDuplicates(["contract_address", "function"])
 
 
+def surviving_blocks(arrivals: DataFrame, survivors: DataFrame) -> DataFrame:
+    """The arrivals whose ``seq`` is among ``survivors``, as blocks."""
+    return arrivals.dropDuplicates(["seq"]).join(survivors.select("seq"), "seq", "left_semi").drop("seq")
+
+
 class Sources:
     """The side tables a derivation needs, read once and de-duplicated.
 
@@ -106,3 +111,25 @@ class Sources:
         return distinct_blocks(
             read_blocks(self.spark, self.data_dir, self.lo if lo is None else lo, self.hi if hi is None else hi)
         )
+
+
+class NoSources(Sources):
+    """Side tables without rows, for a chain that was exported as blocks only."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, "")
+
+    def _empty(self, name: str) -> DataFrame:
+        return self.spark.createDataFrame([], schemas.INPUTS[name])
+
+    def receipts(self, only: Column | None = None, lo: int | None = None, hi: int | None = None) -> DataFrame:
+        return self._empty("receipts")
+
+    def events(self, only: Column | None = None, lo: int | None = None, hi: int | None = None) -> DataFrame:
+        return self._empty("contract_events")
+
+    def name_states(self, hi: int | None = None) -> DataFrame:
+        return self._empty("name_states")
+
+    def contract_results(self) -> DataFrame:
+        return self._empty("contract_results")
