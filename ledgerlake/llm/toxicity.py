@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import partial_results, with_scores
 
@@ -48,19 +49,38 @@ def ngram_slots(text: str | None, features: Features, wanted: np.ndarray | None
 
 @dataclass
 class ToxicityModel:
-    """``weights`` per hash slot, with the log-count ratios already multiplied in."""
+    """``weights`` of the telling hash ``slots``, with the log-count ratios already multiplied in."""
 
     features: Features
+    slots: np.ndarray
     weights: np.ndarray
     bias: float
 
     def scores(self, texts: Iterable[str | None]) -> np.ndarray:
         """The probability of each text to be toxic; one without telling n-grams gets the bias alone."""
-        wanted = self.weights != 0
-        raw = [self.weights[ngram_slots(text, self.features, wanted)].sum() for text in texts]
+        weights = np.zeros(1 << self.features.bits, np.float32)
+        weights[self.slots] = self.weights
+        wanted = weights != 0
+        raw = [weights[ngram_slots(text, self.features, wanted)].sum() for text in texts]
         return 1 / (1 + np.exp(-np.clip(np.array(raw, float) + self.bias, -30, 30)))
 
 
+def document_counts(rows: DataFrame, features: Features) -> DataFrame:
+    """``slot``, and how many toxic and other documents hold an n-gram of that slot."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.zeros((2, 1 << features.bits), np.int32)
+        for batch in batches:
+            for text, label in zip(batch["text"], batch["label"]):
+                found[int(label > 0), ngram_slots(text, features)] += 1
+        slots = np.flatnonzero(found.any(axis=0))
+        for some in np.array_split(slots, len(slots) // 100_000 + 1):
+            yield pd.DataFrame({"slot": some, "others": found[0, some], "toxic": found[1, some]})
+
+    counted = rows.mapInPandas(count, "slot int, others int, toxic int")
+    return counted.groupBy("slot").agg(F.sum("others").alias("others"), F.sum("toxic").alias("toxic"))
+
+
 def fit_toxicity(
     rows: DataFrame,
     features: Features = Features(),
@@ -72,59 +92,63 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``rows`` (text, label), which must be a stored, bounded table.
 
-    Each partition counts in how many documents each n-gram stands, and the sums
-    give the log-count ratios.  Ratios nearer to 0 than ``least_ratio`` tell
-    nothing and become 0, as do those within three deviations of chance.  Then, ``rounds`` times, each partition improves the
-    current weights on its own rows for about ``steps`` steps, and the driver takes their mean.  With one
+    Spark counts in how many documents each n-gram stands, which gives the
+    log-count ratios.  Ratios nearer to 0 than ``least_ratio`` tell nothing, nor do
+    those within three deviations of chance; only the others reach the driver.
+    Then, ``rounds`` times, each partition improves the current weights on its own
+    rows for about ``steps`` steps, and the driver takes their mean.  With one
     class only, or no rows, every text gets the share of toxic rows.
     """
-    size = 1 << features.bits
-
-    def count(batches: Iterator[pd.DataFrame]) -> list[np.ndarray]:
-        found, docs = np.zeros((2, size), np.float32), np.zeros(2)
-        for batch in batches:
-            for text, label in zip(batch["text"], batch["label"]):
-                found[int(label > 0), ngram_slots(text, features)] += 1
-                docs[int(label > 0)] += 1
-        return [found[0], found[1], docs] if docs.any() else []
-
-    parts = partial_results(rows, count)
-    zero, one, docs = (sum(p[i].astype(float) for p in parts) if parts else np.zeros(2) for i in range(3))
+    sizes = {r.toxic: r["count"] for r in rows.groupBy((F.col("label") > 0).alias("toxic")).count().collect()}
+    docs = np.array([sizes.get(False, 0), sizes.get(True, 0)], float)
     prior = (docs + 0.5) / (docs.sum() + 1)
     bias = float(np.log(prior[1] / prior[0]))
+    untold = ToxicityModel(features, np.zeros(0, np.int32), np.zeros(0, np.float32), bias)
     if not docs.all():
-        return ToxicityModel(features, np.zeros(size, np.float32), bias)
+        return untold
     extra = max(2.0, smoothing * docs.sum())  # documents that are thought to hold each n-gram, in both classes alike
-    ratios = np.log((one + extra * prior[1]) / docs[1]) - np.log((zero + extra * prior[0]) / docs[0])
-    expected = (zero + one) * prior[1]
-    telling = (np.abs(ratios) >= least_ratio) & (np.abs(one - expected) >= 3 * np.sqrt(expected + 1))
-    ratios = np.where(telling, ratios, 0).astype(np.float32)
-    weights = np.full(size, 0.3, np.float32)
+    share = [F.log((F.col(c) + float(extra * prior[i])) / float(docs[i])) for i, c in enumerate(("others", "toxic"))]
+    chance = (F.col("others") + F.col("toxic")) * float(prior[1])
+    telling = (
+        document_counts(rows, features)
+        .withColumn("ratio", share[1] - share[0])
+        .where((F.abs("ratio") >= least_ratio) & (F.abs(F.col("toxic") - chance) >= 3 * F.sqrt(chance + 1)))
+        .select("slot", "ratio")
+        .toArrow()
+        .sort_by("slot")
+    )
+    slots = telling["slot"].to_numpy()
+    ratios = telling["ratio"].to_numpy().astype(np.float32)
+    if not len(slots):
+        return untold
+    weights = np.full(len(slots), 0.3, np.float32)
 
     for turn in range(rounds):
 
         def improve(batches: Iterator[pd.DataFrame], weights=weights, bias=bias, turn=turn) -> list[np.ndarray]:
-            wanted, examples = ratios != 0, []
+            wanted, examples = np.zeros(1 << features.bits, bool), []
+            wanted[slots] = True
             for batch in batches:
                 for text, label in zip(batch["text"], batch["label"]):
-                    examples.append((ngram_slots(text, features, wanted), float(label > 0)))
+                    places = np.searchsorted(slots, ngram_slots(text, features, wanted))
+                    examples.append((places, float(label > 0)))
             weights, order = weights.copy(), np.random.default_rng(turn)
             passes = -(-steps // len(examples)) if examples else 0
             for epoch in range(passes):
                 step = rate / (1 + 4 * (turn + epoch / passes))
                 for i in order.permutation(len(examples)):
-                    slots, label = examples[i]
-                    scaled = ratios[slots]
-                    guess = 1 / (1 + np.exp(-np.clip((weights[slots] * scaled).sum() + bias, -30, 30)))
-                    weights[slots] -= step * (guess - label) * scaled / (1 + len(slots)) ** 0.5
+                    places, label = examples[i]
+                    scaled = ratios[places]
+                    guess = 1 / (1 + np.exp(-np.clip((weights[places] * scaled).sum() + bias, -30, 30)))
+                    weights[places] -= step * (guess - label) * scaled / (1 + len(places)) ** 0.5
                     bias -= step * (guess - label)
             return [weights, np.array([bias]), np.array([len(examples)])] if examples else []
 
         parts = partial_results(rows, improve)
-        share = np.array([p[2][0] for p in parts]) / sum(p[2][0] for p in parts)
-        weights = sum(s * p[0] for s, p in zip(share, parts)).astype(np.float32)
-        bias = float(sum(s * p[1][0] for s, p in zip(share, parts)))
-    return ToxicityModel(features, weights * ratios, bias)
+        part = np.array([p[2][0] for p in parts]) / sum(p[2][0] for p in parts)
+        weights = sum(s * p[0] for s, p in zip(part, parts)).astype(np.float32)
+        bias = float(sum(s * p[1][0] for s, p in zip(part, parts)))
+    return ToxicityModel(features, slots, weights * ratios, bias)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
