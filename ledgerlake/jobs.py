@@ -88,8 +88,10 @@ def _derivation(spark: SparkSession, data_dir: str, lo: int = 0, hi: int = -1) -
 
 
 def _blocks(spark: SparkSession, data_dir: str, lo: int = 0, hi: int = -1) -> DataFrame:
+    """hash, no, timestamp_ns and txs (their number) of each distinct block; bodies are never shuffled."""
     _prepare(spark)
-    return distinct_blocks(read_blocks(spark, data_dir, lo, hi))
+    header = [F.col("header.block_no").alias("no"), F.col("header.timestamp_ns").alias("timestamp_ns")]
+    return distinct_blocks(read_blocks(spark, data_dir, lo, hi).select("hash", *header, blk.tx_count().alias("txs")))
 
 
 # -- scans and per-block projections -------------------------------------------------
@@ -97,10 +99,7 @@ def block_range_scan(spark: SparkSession, data_dir: str, lo: int = 0, hi: int =
     """Distinct blocks with ``lo <= height <= hi``: hash (base58), no, ts, txs."""
     b = _blocks(spark, data_dir, lo, hi)
     return b.select(
-        enc.base58(F.col("hash")).alias("hash"),
-        F.col("header.block_no").alias("no"),
-        enc.timestamp_from_ns(F.col("header.timestamp_ns")).alias("ts"),
-        blk.tx_count().alias("txs"),
+        enc.base58(F.col("hash")).alias("hash"), "no", enc.timestamp_from_ns(F.col("timestamp_ns")).alias("ts"), "txs"
     )
 
 
@@ -114,28 +113,35 @@ def block_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return blk.block_sizes(_blocks(spark, data_dir))
+    _prepare(spark)
+    return blk.block_sizes(read_blocks(spark, data_dir))
 
 
 def skip_empty_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks that carry at least one tx: id, no, txs."""
-    b = _blocks(spark, data_dir).where(blk.tx_count() > 0)
-    return b.select(enc.base58(F.col("hash")).alias("id"), F.col("header.block_no").alias("no"), blk.tx_count().alias("txs"))
+    b = _blocks(spark, data_dir).where("txs > 0")
+    return b.select(enc.base58(F.col("hash")).alias("id"), "no", "txs")
 
 
 def tx_count_per_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many blocks hold each number of txs."""
-    b = _blocks(spark, data_dir)
-    return b.groupBy(blk.tx_count().alias("txs")).agg(F.count(F.lit(1)).alias("blocks"))
+    return _blocks(spark, data_dir).groupBy("txs").agg(F.count(F.lit(1)).alias("blocks"))
 
 
 # -- per-tx projections ----------------------------------------------------------------
-def _txs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transactions.flatten_txs(_blocks(spark, data_dir))
+def _txs(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """Txs with ``fields``, as often as their block was delivered."""
+    _prepare(spark)
+    return transactions.flatten_txs(read_blocks(spark, data_dir), fields=fields)
+
+
+def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    txs = transactions.decoded_txs(_txs(spark, data_dir, "type", "recipient", "payload"))
+    return transactions.distinct_txs(txs.select("block_hash", "tx_index", "category", "method"))
 
 
 def tx_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _txs(spark, data_dir)
+    t = transactions.distinct_txs(_txs(spark, data_dir, "tx_hash", "type"))
     return t.select(
         enc.base58(F.col("tx_hash")).alias("id"),
         enc.base58(F.col("block_hash")).alias("block_id"),
@@ -148,7 +154,7 @@ def tx_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tx hash as base58, parties as names or checksummed addresses (no lookup)."""
-    t = _txs(spark, data_dir)
+    t = transactions.distinct_txs(_txs(spark, data_dir, "tx_hash", "account", "recipient"))
     return t.select(
         enc.base58(F.col("tx_hash")).alias("id"),
         enc.base58(F.col("block_hash")).alias("block_id"),
@@ -159,7 +165,8 @@ def normalize_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _txs(spark, data_dir).withColumn("amount_digits", enc.amount_digits(F.col("amount")))
+    t = transactions.distinct_txs(_txs(spark, data_dir, "amount"))
+    t = t.withColumn("amount_digits", enc.amount_digits(F.col("amount")))
     return t.select(
         enc.base58(F.col("block_hash")).alias("block_id"),
         "tx_index",
@@ -169,8 +176,8 @@ def normalize_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _txs(spark, data_dir).withColumn("call", decode_call(F.col("payload")))
-    return t.select(
+    t = _txs(spark, data_dir, "payload").select("block_hash", "tx_index", decode_call(F.col("payload")).alias("call"))
+    return transactions.distinct_txs(t).select(
         enc.base58(F.col("block_hash")).alias("block_id"),
         "tx_index",
         F.col("call.call_name").alias("call_name"),
@@ -181,22 +188,19 @@ def decode_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tx_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = transactions.decoded_txs(_txs(spark, data_dir))
+    d = _decoded(spark, data_dir)
     return d.select(enc.base58(F.col("block_hash")).alias("block_id"), "tx_index", "category", "method")
 
 
 def category_method_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many txs (of distinct blocks) fall in each category and method."""
-    d = transactions.decoded_txs(_txs(spark, data_dir))
-    return d.groupBy("category", "method").agg(F.count(F.lit(1)).alias("txs"))
+    return _decoded(spark, data_dir).groupBy("category", "method").agg(F.count(F.lit(1)).alias("txs"))
 
 
 def resolve_names_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tx party that is a name, with the address it pointed to at the tx's height."""
-    _prepare(spark)
-    sources = Sources(spark, data_dir)
-    t = transactions.flatten_txs(sources.blocks())
-    rows = names.resolved_party_rows(t, sources.name_states())
+    t = transactions.distinct_txs(_txs(spark, data_dir, "account", "recipient"))
+    rows = names.resolved_party_rows(t, Sources(spark, data_dir).name_states())
     return rows.select(enc.base58(F.col("block_hash")).alias("block_id"), "tx_index", "role", "name", "resolved")
 
 
@@ -206,7 +210,10 @@ def tx_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _derivation(spark, data_dir).name
+    """The name table; only payloads of name-service txs are decoded."""
+    txs = _txs(spark, data_dir, "tx_hash", "type", "account", "recipient", "payload").where(transactions.is_name_tx())
+    decoded = transactions.distinct_txs(transactions.decoded_txs(txs))
+    return names.name_rows(decoded, Sources(spark, data_dir).name_states())
 
 
 def token_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,8 +229,11 @@ def transfers_per_tx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _derivation(spark, data_dir)
-    c = tokens.token_candidates(d.decoded)
+    """Deployments whose code mentions all token keywords, found without decoding any payload."""
+    txs = _txs(spark, data_dir, "tx_hash", "recipient", "payload")
+    found = txs.where(transactions.is_token_candidate(F.col("recipient"), F.col("payload")))
+    size = F.length("payload").cast("long").alias("payload_bytes")
+    c = transactions.distinct_txs(found.select("block_hash", "tx_index", "tx_hash", "blockno", size))
     return c.select(enc.base58(F.col("tx_hash")).alias("id"), "blockno", "payload_bytes")
 
 

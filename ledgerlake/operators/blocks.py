@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import encoding as enc
 from ledgerlake.functions.encoding import with_base58_sql
 from ledgerlake.functions.wire import block_size
+from ledgerlake.sources.exports import distinct_blocks
 
 # Reference SQL over the exported ``blocks`` table: how many distinct blocks
 # hold each number of txs (a NULL body or tx list counts as 0).
@@ -58,7 +59,7 @@ LIMIT 1 OFFSET 0""",
 
 
 def tx_count(body_col: str = "body") -> F.Column:
-    return F.coalesce(F.array_size(F.col(f"{body_col}.txs")), F.lit(0)).cast("long")
+    return F.coalesce(F.array_size(F.col(f"{body_col}.txs.hash")), F.lit(0)).cast("long")
 
 
 def block_basics(blocks: DataFrame) -> DataFrame:
@@ -73,17 +74,16 @@ def block_basics(blocks: DataFrame) -> DataFrame:
 
 
 def block_sizes(blocks: DataFrame) -> DataFrame:
-    return blocks.select(
-        enc.base58(F.col("hash")).alias("id"),
-        block_size("hash", "header", "body").alias("size"),
-    )
+    sized = distinct_blocks(blocks.select("hash", block_size("hash", "header", "body").alias("size")))
+    return sized.select(enc.base58(F.col("hash")).alias("id"), "size")
 
 
 def block_rows(blocks: DataFrame, name_states: DataFrame, range_width: int) -> DataFrame:
-    """The block table over distinct blocks.
+    """The block table; blocks may come in several copies.
 
     Everything that needs the nested body (tx count, wire size) is computed
-    first, so only narrow rows take part in the reward account lookup.  A block
+    first, so only narrow rows are shuffled to remove copies and to look up
+    the reward account.  A block
     whose consensus field is set credits the fixed reward to that account,
     resolved as of the block's height.
     """
@@ -97,7 +97,7 @@ def block_rows(blocks: DataFrame, name_states: DataFrame, range_width: int) -> D
         block_size("hash", "header", "body").alias("size"),
         F.col("header.consensus").alias("consensus"),
     )
-    df = resolve_accounts(base, {"consensus": "resolved_consensus"}, "no", "hash", name_states, range_width)
+    df = resolve_accounts(distinct_blocks(base), {"consensus": "resolved_consensus"}, "no", "hash", name_states, range_width)
     rewarded = ~enc.is_blank(F.col("consensus"))
     return df.select(
         enc.base58(F.col("hash")).alias("id"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import encoding as enc
 from ledgerlake.functions.encoding import account_text_sql, checksummed_sql, needs_resolution_sql, with_base58_sql
 from ledgerlake.operators.asof import asof_latest
+from ledgerlake.operators.transactions import is_name_tx
 
 # Heights per range of the as-of join; bounds the rows of one name that
 # share a window partition.
@@ -218,7 +219,7 @@ def name_rows(
     ``per`` adds grouping columns (such as an arrival's ``seq``), giving one
     row per id and value of those columns.
     """
-    name_txs = txs.where((F.col("type") == 1) & (F.col("recipient") == F.lit(b"chain.name")))
+    name_txs = txs.where(is_name_tx())
     ok = F.col("call.args_ok") & (F.size("call.args") >= 1)
     is_create = F.col("call.call_name") == "v1createName"
     is_update = F.col("call.call_name") == "v1updateName"

@@ -54,32 +54,50 @@ NAME_SERVICE = b"chain.name"
 SYSTEM = b"chain.system"
 
 
-def flatten_txs(blocks: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per tx of the given (distinct) blocks, with its block's height and time.
+# Columns of a flattened tx: the path within the block's tx and the type.
+TX_FIELDS = {
+    "tx_hash": ("hash", "binary"),
+    "type": ("body.type", "int"),
+    "account": ("body.account", "binary"),
+    "recipient": ("body.recipient", "binary"),
+    "amount": ("body.amount", "binary"),
+    "payload": ("body.payload", "binary"),
+}
+
+
+def flatten_txs(
+    blocks: DataFrame, carry: tuple[str, ...] = (), fields: tuple[str, ...] = tuple(TX_FIELDS)
+) -> DataFrame:
+    """One row per tx of the given blocks, with its block's height and time.
 
     Blocks with a NULL body, NULL tx list or no txs give no rows.  ``carry``
     names block-level columns (such as an arrival's ``seq``) kept on each tx.
+    Only ``fields`` are read: Spark can't see past an explode which parts of a
+    nested tx are used, so they are picked before it.  Copies of a block give
+    copies of its txs (see :func:`distinct_txs`).
     """
-    exploded = blocks.select(
+    shape = ", ".join(f"{f}: {TX_FIELDS[f][1]}" for f in fields)
+    picked = F.arrays_zip(*[F.col(f"body.txs.{TX_FIELDS[f][0]}") for f in fields]).cast(f"array<struct<{shape}>>")
+    narrow = blocks.select(
         *carry,
         F.col("hash").alias("block_hash"),
         F.col("header.block_no").alias("blockno"),
         F.col("header.timestamp_ns").alias("timestamp_ns"),
-        F.posexplode("body.txs").alias("tx_index", "tx"),
-    )
-    return exploded.select(
-        *carry,
-        "block_hash",
-        "blockno",
-        "timestamp_ns",
-        F.col("tx_index").cast("int").alias("tx_index"),
-        F.col("tx.hash").alias("tx_hash"),
-        F.col("tx.body.type").alias("type"),
-        F.col("tx.body.account").alias("account"),
-        F.col("tx.body.recipient").alias("recipient"),
-        F.col("tx.body.amount").alias("amount"),
-        F.col("tx.body.payload").alias("payload"),
+        picked.alias("txs"),
     )
+    block_columns = [*carry, "block_hash", "blockno", "timestamp_ns"]
+    exploded = narrow.select(*block_columns, F.posexplode("txs").alias("tx_index", "tx"))
+    return exploded.select(*block_columns, F.col("tx_index").cast("int").alias("tx_index"), "tx.*")
+
+
+def distinct_txs(txs: DataFrame) -> DataFrame:
+    """One row per place in a block; call it on rows that are already narrow."""
+    return txs.dropDuplicates(["block_hash", "tx_index"])
+
+
+def is_name_tx() -> Column:
+    """A governance tx sent to the name service."""
+    return (F.col("type") == 1) & (F.col("recipient") == F.lit(NAME_SERVICE))
 
 
 def classify(type_col: Column, recipient: Column, payload: Column, call_name: Column) -> tuple[Column, Column]:

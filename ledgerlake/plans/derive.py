@@ -22,7 +22,7 @@ DEFAULT_RANGE_WIDTH = names.DEFAULT_RANGE_WIDTH
 
 
 class Derivation:
-    """Lazily built tables over ``blocks`` (already de-duplicated by hash)."""
+    """Lazily built tables over ``blocks``, whose copies are removed once their rows are narrow."""
 
     def __init__(self, blocks: DataFrame, sources: Sources, range_width: int = DEFAULT_RANGE_WIDTH, cache: bool = True):
         self.blocks = blocks
@@ -54,7 +54,7 @@ class Derivation:
         The cache is filled by the first job that reads it and shared by every
         branch of that job: the call payloads are decoded once.
         """
-        return self._keep(transactions.decoded_txs(self.txs))
+        return self._keep(transactions.distinct_txs(transactions.decoded_txs(self.txs)))
 
     @cached_property
     def matched_transfers(self) -> DataFrame:
@@ -105,6 +105,6 @@ class Derivation:
 
 
 def derivation(spark, data_dir: str, lo: int = 0, hi: int = -1, range_width: int = DEFAULT_RANGE_WIDTH) -> Derivation:
-    """Derivation over the distinct exported blocks with ``lo <= height <= hi``."""
+    """Derivation over the exported blocks with ``lo <= height <= hi``."""
     sources = Sources(spark, data_dir, lo, hi)
     return Derivation(sources.blocks(), sources, range_width)

@@ -108,9 +108,8 @@ class Sources:
         return distinct_contract_results(read_export(self.spark, self.data_dir, "contract_results"))
 
     def blocks(self, lo: int | None = None, hi: int | None = None) -> DataFrame:
-        return distinct_blocks(
-            read_blocks(self.spark, self.data_dir, self.lo if lo is None else lo, self.hi if hi is None else hi)
-        )
+        """Exported blocks as delivered, copies included."""
+        return read_blocks(self.spark, self.data_dir, self.lo if lo is None else lo, self.hi if hi is None else hi)
 
 
 class NoSources(Sources):
