@@ -10,12 +10,15 @@ equal anchors.  Only suffixes at anchors whose first bytes occur twice are sorte
    and never compares a prefix again that is known to be shared.
 3. Neighbours in the merged order that share enough to the right, and agree on the
    bytes to the left of their anchors, are repeated windows.
+
+An anchor that stands in very many texts, such as one in a common header, would put
+all its suffixes into one task.  Its windows are dealt out by their own digests instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
+from hashlib import blake2b, sha256
 
 import numpy as np
 import pandas as pd
@@ -31,8 +34,8 @@ FILTER_BITS, SLICE_BITS = 27, 6
 CHUNK = 1 << 22
 ANCHOR_BLOCK = 1 << 13
 SPOT_ROWS_BITS = 4
-PLACE_SUFFIXES = 50_000
-RUN_BYTES = 1 << 23
+PLACE_SUFFIXES, PLACE_WINDOWS = 50_000, 2_000_000
+RUN_BYTES, RUN_WINDOWS = 1 << 23, 200_000
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 
 
@@ -174,6 +177,13 @@ def repeated_offsets(common: np.ndarray, rights: np.ndarray, lefts: np.ndarray,
     return found
 
 
+def equal_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal rows of two numbers next to each other, and where each group starts in it."""
+    order = np.lexsort((keys[:, 1], keys[:, 0]))
+    ranked = keys[order]
+    return order, np.flatnonzero(np.append(True, (ranked[1:] != ranked[:-1]).any(axis=1)))
+
+
 def _arrays(*arrays: np.ndarray) -> list[bytes]:
     return [zstandard.compress(a.tobytes()) for a in arrays]
 
@@ -223,6 +233,10 @@ def removable_ranges(documents: DataFrame) -> DataFrame:
         table[row["slice"]] = np.frombuffer(row["flags"], np.uint8)
     wanted = spark.sparkContext.broadcast(table.ravel())
     places = np.uint64(-(-total // PLACE_SUFFIXES) or 1)
+    # Anchors that would fill a place alone.  There are at most as many as places.
+    often = repeated.where(F.col("times") > PLACE_SUFFIXES).select("gram", "times").toPandas()
+    frequent = spark.sparkContext.broadcast(np.sort(often["gram"].to_numpy(np.int64).view(np.uint64)))
+    window_places = np.uint64(-(-int(often["times"].sum()) * (LEFT + 1) // PLACE_WINDOWS) or 1)
 
     def sorted_runs(entries: dict[int, dict[tuple[bytes, bytes], list[tuple[int, int, int]]]], weights: dict) -> Iterator[pd.DataFrame]:
         for place, found in entries.items():
@@ -238,16 +252,52 @@ def removable_ranges(documents: DataFrame) -> DataFrame:
             where = _arrays(spots, np.array([len(found[e]) for e in order], np.int32))
             yield pd.DataFrame({"place": [place], "run": [run], "spots": [where]})
 
+    def window_runs(digests: list[bytes], spots: list[tuple[int, int, int, int, int]]) -> Iterator[pd.DataFrame]:
+        """Distinct digests of windows by place.  ``spots`` has a text's key, the first and last start, and the copies."""
+        if not spots:
+            return
+        keys = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2)
+        a, b, first, last, times = np.array(spots, np.int64).T
+        sizes = last - first + 1
+        starts = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes - first, sizes)
+        where = np.column_stack((np.repeat(a, sizes), np.repeat(b, sizes), starts))
+        order, groups = equal_keys(keys)
+        counts = np.diff(np.append(groups, len(order)))
+        copies = np.minimum(np.add.reduceat(np.repeat(times, sizes)[order], groups), 2).astype(np.uint8)
+        found = keys[order[groups]]
+        dealt = found[:, 0] % window_places
+        by_place = np.argsort(dealt, kind="stable")
+        for some in np.split(by_place, np.flatnonzero(np.diff(dealt[by_place])) + 1):
+            n = counts[some]
+            each = np.arange(n.sum()) + np.repeat(groups[some] - np.cumsum(n) + n, n)
+            yield pd.DataFrame({
+                "place": [int(places) + int(dealt[some[0]])],
+                "run": [_arrays(found[some], copies[some])],
+                "spots": [_arrays(where[order[each]], n.astype(np.int32))],
+            })
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Sorted, front-coded runs of suffixes, one for each place and ``RUN_BYTES`` of text, with where they stand."""
-        flags = wanted.value
+        """Sorted, front-coded runs of suffixes, one for each place and ``RUN_BYTES`` of text, with where they stand.
+
+        Windows of frequent anchors are in runs of digests, at places behind the others.
+        """
+        flags, common = wanted.value, frequent.value
         for batch in batches:
-            entries, weights, size = {}, {}, 0
+            entries, weights, digests, spots, size = {}, {}, [], [], 0
             for a, b, data, times in _distinct(batch):
                 at, hashes, first, last = anchors(data)
                 slot = hashes >> np.uint64(64 - FILTER_BITS)
                 keep = (flags[(slot >> np.uint64(3)).astype(np.int64)] >> (7 - (slot & np.uint64(7))).astype(np.uint8)) & 1 > 0
                 whole = data.tobytes()
+                if len(common):
+                    alone = keep & np.isin(hashes, common)
+                    keep = keep & ~alone
+                    for start, end in zip(first[alone].tolist(), last[alone].tolist()):
+                        digests += [blake2b(whole[i : i + LENGTH], digest_size=16).digest() for i in range(start, end + 1)]
+                        spots.append((a, b, start, end, times))
+                        if len(digests) > RUN_WINDOWS:
+                            yield from window_runs(digests, spots)
+                            digests, spots = [], []
                 dealt = (hashes[keep] >> np.uint64(3)) % places
                 for i, start, end, place in zip(*(x.tolist() for x in (at[keep], first[keep], last[keep] + LENGTH, dealt))):
                     entry = whole[i:end], whole[start:i]
@@ -258,6 +308,7 @@ def removable_ranges(documents: DataFrame) -> DataFrame:
                     yield from sorted_runs(entries, weights)
                     entries, weights, size = {}, {}, 0
             yield from sorted_runs(entries, weights)
+            yield from window_runs(digests, spots)
 
     runs = texts.mapInPandas(cut, "place long, run array<binary>, spots array<binary>")
     runs = runs.withColumn("run_no", F.monotonically_increasing_id())
@@ -273,9 +324,22 @@ def removable_ranges(documents: DataFrame) -> DataFrame:
         )),
     )
 
+    def match(group: pd.DataFrame) -> pd.DataFrame:
+        """One mark for each digest: whether its window is repeated."""
+        found = [_array(keys, np.uint64).reshape(-1, 2) for keys, _ in group["run"]]
+        copies = np.concatenate([_array(times, np.uint8) for _, times in group["run"]]).astype(np.int64)
+        order, groups = equal_keys(np.concatenate(found))
+        marks = np.zeros((len(order), 1), bool)
+        marks[order, 0] = np.repeat(np.add.reduceat(copies[order], groups) > 1, np.diff(np.append(groups, len(order))))
+        ends = np.cumsum([len(keys) for keys in found])
+        packed = [np.packbits(part, axis=1).tobytes() for part in np.split(marks, ends[:-1])]
+        return pd.DataFrame({"run_no": group["run_no"], "marks": packed, "spots": None})
+
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         if group["part"].iat[0] < 0:
             return group[["run_no", "spots"]].assign(marks=None)
+        if group["part"].iat[0] >= int(places):
+            return match(group)
         coded, lefts, sizes, copies = [], [], [], []
         for run in group["run"]:
             common, lengths, rest, before, left, times = (_array(x, np.uint8) for x in run)

@@ -186,7 +186,10 @@ def test_unequal_thresholds_find_every_link(spark):
     assert simhash.linked_prints(df).count() >= 200
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("place_suffixes", [repeats.PLACE_SUFFIXES, 1])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, place_suffixes):
+    monkeypatch.setattr(repeats, "PLACE_SUFFIXES", place_suffixes)
+    monkeypatch.setattr(repeats, "PLACE_WINDOWS", 400 * place_suffixes)
     passage, copy = words(9, 60), words(10, 50)
     texts = [
         words(11, 40) + passage + words(12, 40), passage[:250] + words(13, 20), passage[20:], copy, copy, copy + " é end",
@@ -207,6 +210,20 @@ def test_repeated_passages_equal_brute_force(spark):
     assert repeats.remove_repeats(df.limit(0)).count() == 0
 
 
+def test_a_common_line_does_not_fill_one_task(spark, monkeypatch):
+    line, judge = words(20, 15), repeats.repeated_offsets
+
+    def bounded(common, *others):
+        assert len(common) <= 100
+        return judge(common, *others)
+
+    monkeypatch.setattr(repeats, "PLACE_SUFFIXES", 20)
+    monkeypatch.setattr(repeats, "repeated_offsets", bounded)
+    texts = [words(100 + i, 40) + line + words(1000 + i, 40) for i in range(300)]
+    got = repeats.remove_repeats(documents(spark, [*texts, texts[7][100:400]])).collect()
+    assert {r.doc_id: r.n_removed for r in got if r.n_removed} == {0: len(texts[0]), 7: 300, 300: 300}
+
+
 def test_anchors_do_not_depend_on_chunks(monkeypatch):
     rng = np.random.default_rng(5)
     data = rng.integers(97, 100, 5000).astype(np.uint8)
