@@ -201,7 +201,7 @@ def _distinct(batch: pd.DataFrame) -> Iterator[tuple[int, int, np.ndarray, int]]
 def removable_ranges(documents: DataFrame) -> DataFrame:
     """``a, b`` (the key of a text) and ``ranges`` of its UTF-8 bytes that are repeated windows, perhaps overlapping."""
     spark = documents.sparkSession
-    texts = documents.select(F.inline(F.array(text_key(F.col("text")))), "text").where(F.length("text") > LENGTH // 4)
+    texts = documents.select(F.inline(F.array(text_key(F.col("text")))), "text").where(F.octet_length("text") >= LENGTH)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

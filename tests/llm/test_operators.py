@@ -194,6 +194,7 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, place_suffixes)
     texts = [
         words(11, 40) + passage + words(12, 40), passage[:250] + words(13, 20), passage[20:], copy, copy, copy + " é end",
         "z" * 900, "short", words(14, 30) + " " + passage[100:330] + " " + passage[90:320],
+        *["".join(chr(0x1F600 + i) for i in range(50))] * 2,  # 200 bytes in 50 characters
     ]
     df = documents(spark, texts)
     rows = [r.text for r in df.collect()]
