@@ -1,9 +1,9 @@
 """Personal data: fixed patterns for well-known kinds, and identifiers learnt from their contexts.
 
 E-mail and IP addresses, card and phone numbers have a form of their own.  They
-are the seeds: the words before them are lexical patterns, and what else stands
-after such words is scored in turn.  A pattern is as good as its instances, an
-instance as good as its patterns.  Identifiers after good patterns are reported too.
+are the seeds: the words around them are lexical patterns, and what else stands
+next to such words is scored in turn.  A pattern is as good as its instances, an
+instance as good as its patterns.  Identifiers in good patterns are reported too.
 """
 
 from __future__ import annotations
@@ -69,11 +69,20 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
 
 def _with_context(kind: str) -> Column:
-    """Each span of a kind with the two words before it, in lower case; null if there are none."""
-    before = "substring(text, greatest(x.start - 59, 1), least(x.start, 60))"
-    words = rf"regexp_extract(lower({before}), '(\\p{{L}}+\\P{{L}}+\\p{{L}}+)\\P{{L}}*$', 1)"
-    words = rf"regexp_replace({words}, '\\P{{L}}+', ' ')"
-    return F.expr(f"transform({kind}, x -> struct('{kind}' as kind, x.start, x.end, x.value, nullif({words}, '') as pattern))")
+    """Each span of a kind with its patterns, in lower case: two words before it, the label before it, two words after it.
+
+    The label is one word with its punctuation.  A pattern that the text has no words for is left out.
+    """
+    before = "lower(substring(text, greatest(x.start - 59, 1), least(x.start, 60)))"
+    after = "lower(substring(text, x.end + 1, 60))"
+    found = {
+        "words": rf"regexp_replace(regexp_extract({before}, '(\\p{{L}}+\\P{{L}}+\\p{{L}}+)\\P{{L}}*$', 1), '\\P{{L}}+', ' ')",
+        "label": rf"regexp_replace(regexp_extract({before}, '(\\p{{L}}+[^\\p{{L}}\\p{{N}}]*)$', 1), '\\s+', '')",
+        "after": rf"regexp_replace(regexp_extract({after}, '^\\P{{L}}*(\\p{{L}}+\\P{{L}}+\\p{{L}}+)', 1), '\\P{{L}}+', ' ')",
+    }
+    patterns = ", ".join(f"struct('{side}' as side, {words} as words)" for side, words in found.items())
+    patterns = f"filter(array({patterns}), p -> p.words != '')"
+    return F.expr(f"transform({kind}, x -> struct('{kind}' as kind, x.start, x.end, x.value, {patterns} as patterns))")
 
 
 def score_patterns(edges: DataFrame, rounds: int = 3, least_support: int = 3) -> DataFrame:
@@ -109,6 +118,15 @@ def score_patterns(edges: DataFrame, rounds: int = 3, least_support: int = 3) ->
     return patterns
 
 
+def _main_kind(marks: DataFrame) -> DataFrame:
+    """``pattern`` and the ``share`` of its most frequent kind among its seeds.
+
+    A label names one kind of value.  A word like "the" stands before all kinds and says nothing.
+    """
+    kinds = marks.where("kind != 'candidates'").groupBy("pattern", "kind").agg(F.count_distinct("value").alias("n"))
+    return kinds.groupBy("pattern").agg((F.max("n") / F.sum("n")).alias("share"))
+
+
 def detect_personal_data(documents: DataFrame, least_confidence: float = 0.8) -> DataFrame:
     """``documents`` with ``spans``: kind, start and end of all personal data in each text.
 
@@ -119,15 +137,19 @@ def detect_personal_data(documents: DataFrame, least_confidence: float = 0.8) ->
     rows = find_personal_data(documents)
     rows = stored(rows.select("row", "row_no", F.concat(*map(_with_context, kinds)).alias("marks")), "spans")
     marks = rows.where(F.size("marks") > 0).select("row_no", F.inline("marks"))
-    edges = marks.where("pattern is not null").select(
-        "pattern", F.col("value").alias("instance"), (F.col("kind") != "candidates").alias("seed")
+    marks = marks.select("row_no", "kind", "start", "end", "value", F.explode("patterns").alias("pattern"))
+    # Words before a value and its label overlap, so they are no independent witnesses: each side is scored on its own.
+    edges = marks.select(
+        "pattern", F.struct("pattern.side", "value").alias("instance"), (F.col("kind") != "candidates").alias("seed")
     )
-    good = stored(score_patterns(edges).where(F.col("confidence") >= least_confidence).select("pattern"), "good")
+    good = score_patterns(edges).where(F.col("confidence") >= least_confidence)
+    good = good.join(_main_kind(marks), "pattern").where((F.col("pattern.side") == "words") | (F.col("share") >= least_confidence))
+    good = stored(good.select("pattern"), "good")
     learnt = (
         marks.where("kind = 'candidates'")
         .join(small_or_not(good), "pattern", "left_semi")
         .groupBy("row_no")
-        .agg(F.array_sort(F.collect_list(F.struct(F.lit("id").alias("kind"), "start", "end"))).alias("learnt"))
+        .agg(F.array_sort(F.collect_set(F.struct(F.lit("id").alias("kind"), "start", "end"))).alias("learnt"))
     )
     base = F.expr("transform(filter(marks, x -> x.kind != 'candidates'), x -> struct(x.kind, x.start, x.end))")
     columns = [F.col(f"row.`{c}`") for c in documents.columns if c != "spans"]

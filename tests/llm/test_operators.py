@@ -151,6 +151,18 @@ def test_personal_data(spark):
     assert clean[3].text == "reach my number 0 [IP]" and clean[3].key == "k" and clean[None].text is None
 
 
+def test_labels_and_words_after_give_identifiers_away(spark):
+    # Made-up numbers: each has another word before its label, or none.
+    texts = [f"{words(i, 1)} Tel: +1 555 010 {1000 + i}" for i in range(8)]
+    texts += [f"+1 555 010 {2000 + i} reaches me {words(i, 1)}" for i in range(8)]
+    texts += [f"{words(50 + i, 1)} room {100 + i}" for i in range(8)] + ["room +1 555 010 3000"]
+    texts += [f"{words(70 + i, 1)} the {v}" for i in range(4) for v in (f"a{i}@b.cd", f"10.0.0.{i}", f"+1 555 010 {4000 + i}")]
+    hidden = ["Tel: 5550109999", "other Tel: 123-45-6789", "5550108888 reaches me", "room 777 tel 5550107777", "see the 5550106666"]
+    got = personal_data.detect_personal_data(documents(spark, [*texts, *hidden])).collect()
+    found = {r.doc_id: [r.text[s.start : s.end] for s in r.spans if s.kind == "id"] for r in got if r.text}
+    assert {i: v for i, v in found.items() if v} == {37: ["5550109999"], 38: ["123-45-6789"], 39: ["5550108888"]}
+
+
 def test_licenses(spark):
     mit = LICENSE_TEXTS["MIT"]
     texts = ["Copyright (c) 2020 Someone\n\n" + mit.upper(), mit.replace("\n", "\r\n ") + "more", mit.replace("sublicense", "sub-licence")]
