@@ -154,7 +154,8 @@ def detect_personal_data(documents: DataFrame, least_confidence: float = 0.8) ->
     base = F.expr("transform(filter(marks, x -> x.kind != 'candidates'), x -> struct(x.kind, x.start, x.end))")
     columns = [F.col(f"row.`{c}`") for c in documents.columns if c != "spans"]
     spans = F.concat(base, F.coalesce("learnt", F.array().cast("array<struct<kind:string,start:long,end:long>>")))
-    return rows.join(small_or_not(stored(learnt, "learnt")), "row_no", "left").select(*columns, spans.alias("spans"))
+    # A row of learnt spans has any length, so only their size in bytes may decide how they are joined.
+    return rows.join(stored(learnt, "learnt"), "row_no", "left").select(*columns, spans.alias("spans"))
 
 
 def redact(documents: DataFrame) -> DataFrame:

@@ -151,6 +151,18 @@ def test_personal_data(spark):
     assert clean[3].text == "reach my number 0 [IP]" and clean[3].key == "k" and clean[None].text is None
 
 
+def test_learnt_spans_are_broadcast_only_by_size(spark):
+    df = documents(spark, ["made-up number +1 555 010 1000"])
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = personal_data.detect_personal_data(df)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_labels_and_words_after_give_identifiers_away(spark):
     # Made-up numbers: each has another word before its label, or none.
     texts = [f"{words(i, 1)} Tel: +1 555 010 {1000 + i}" for i in range(8)]
