@@ -19,6 +19,7 @@ SPELLINGS = {
     "copyright holder": "copyright owner",
     "favour": "favor",
     "fulfilment": "fulfillment",
+    "https": "http",
     "labour": "labor",
     "licence": "license",
     "noncommercial": "non commercial",

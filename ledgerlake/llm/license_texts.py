@@ -1,4 +1,6 @@
-"""Short public licences and notices, as their authors publish them."""
+"""Public licences and notices, as their authors publish them.  The long ones are files in ``licenses``."""
+
+from importlib.resources import files
 
 _GRANT = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met:
@@ -67,6 +69,14 @@ See the License for the specific language governing permissions and
 limitations under the License.
 """,
 }
+LICENSE_TEXTS |= {
+    file.name.removesuffix(".txt"): file.read_text("utf-8")
+    for file in (files(__package__) / "licenses").iterdir()
+    if file.name.endswith(".txt")
+}
+# Many files leave out the advice that follows the terms.
+_END = "END OF TERMS AND CONDITIONS"
+LICENSE_TEXTS |= {f"{name} terms": text.split(_END)[0] + _END for name, text in LICENSE_TEXTS.items() if _END in text}
 # One-line statements that stand for a licence when they are a file's whole text.
 LICENSE_TEXTS |= {
     "Apache-2.0 statement": "Licensed under the Apache License, Version 2.0.",

@@ -97,7 +97,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for file in files:
-                if file.endswith(".py") or file.endswith(".sql"):
+                if file.endswith((".py", ".sql", ".txt")):
                     full = os.path.join(folder, file)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontaminate, license_scan, neighbours, packing, personal_data, quality, repeats, simhash, toxicity, url_rules
+from ledgerlake.llm import decontaminate, license_scan, neighbours, packing, personal_data, quality, queries, repeats, simhash, toxicity, url_rules
 from ledgerlake.llm.license_texts import LICENSE_TEXTS
 
 DOCUMENTS = "doc_id long, text string, row_no string, key string, spans string"
@@ -185,6 +185,14 @@ def test_licenses(spark):
     )
 
 
+def test_whole_long_licenses(spark):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
+    rows = [(i, "Copyright 2020 Someone\n" + LICENSE_TEXTS[name].upper().replace("HTTPS:", "HTTP:")) for i, name in enumerate(names)]
+    rows.append((len(names), LICENSE_TEXTS["Apache-2.0"].partition("APPENDIX")[0]))
+    got = queries.document_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.license for r in sorted(got)] == [*names, "Apache-2.0 terms"]
+
+
 def test_simhash_groups_equal_brute_force(spark):
     base = words(7, 400).split()
     texts = [" ".join(base), " ".join(base[:-1] + ["new"]), " ".join(base).upper(), words(8, 100), "one two", "\t"]
