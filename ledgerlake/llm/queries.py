@@ -14,6 +14,7 @@ from ledgerlake.llm.common import labelled_sample, read_table, remainder, small_
 from ledgerlake.llm.decontaminate import find_benchmark_passages
 from ledgerlake.llm.license_scan import scan_licenses
 from ledgerlake.llm.license_texts import LICENSE_TEXTS
+from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.neighbours import nearest
 from ledgerlake.llm.packing import pack
 from ledgerlake.llm.personal_data import PATTERNS, detect_personal_data
@@ -32,6 +33,8 @@ URL_RULES = [
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 ]
+# How much the sources weigh in a mixture, in code-point order.
+MIX_WEIGHTS = [3, 1, 2]
 # At most about so many labelled documents are learnt from, in so many parts.
 TOXICITY_ROWS, QUALITY_ROWS, PARTS = 12_000, 6_000, 6
 
@@ -126,3 +129,12 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without passages of 200 bytes that stand elsewhere too."""
     ship_library(spark)
     return remove_repeats(read_table(spark, sf_dir, "documents")).drop("kept")
+
+
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document a mixture takes in which sources weigh 3, 1, 2 and so on."""
+    placed, mixture = mix_sources(read_table(spark, sf_dir, "documents"), MIX_WEIGHTS)
+    taken = mixture.groupBy("source_no", "start").agg(F.sum("words").alias("taken"))
+    used = placed.join(taken, ["source_no", "start"], "left")
+    mine = F.when(F.col("size") > 0, F.col("taken"))  # an empty document starts where the next one does
+    return used.select("doc_id", "size", "source_size", "target", F.coalesce(mine, F.lit(0)).cast("long").alias("taken"))
