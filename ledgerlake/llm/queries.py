@@ -18,6 +18,7 @@ from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.neighbours import nearest
 from ledgerlake.llm.packing import pack
 from ledgerlake.llm.personal_data import PATTERNS, detect_personal_data
+from ledgerlake.llm.phrases import mine_phrases
 from ledgerlake.llm.quality import fit_quality, score_quality
 from ledgerlake.llm.repeats import remove_repeats
 from ledgerlake.llm.simhash import simhash_groups
@@ -138,3 +139,9 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     used = placed.join(taken, ["source_no", "start"], "left")
     mine = F.when(F.col("size") > 0, F.col("taken"))  # an empty document starts where the next one does
     return used.select("doc_id", "size", "source_size", "target", F.coalesce(mine, F.lit(0)).cast("long").alias("taken"))
+
+
+def document_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of up to three words that hold together best in each language."""
+    ship_library(spark)
+    return mine_phrases(read_table(spark, sf_dir, "documents"))
