@@ -124,6 +124,40 @@ def _packed(table: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def _spilled(lang: str, trie: PhraseTrie, parts: np.uint64) -> Iterator[pa.RecordBatch]:
+    """``lang, part, run`` for each part that the trie has phrases of."""
+    trie.count()
+    found = [*trie.runs()]
+    part = np.concatenate([hashes for hashes, _, _ in found]) % parts
+    order = np.argsort(part, kind="stable")
+    phrases, times = pa.chunked_array([x for _, x, _ in found]), np.concatenate([x for _, _, x in found])
+    run = pa.table({"phrase": phrases, "n": times}).take(pa.array(order))
+    starts = np.flatnonzero(np.diff(part[order], prepend=parts))
+    for start, end in zip(starts, [*starts[1:], len(order)]):
+        yield pa.RecordBatch.from_pydict(
+            {"lang": [lang], "part": [int(part[order[start]])], "run": [_packed(run.slice(start, end - start))]}
+        )
+
+
+def counted_runs(batches: Iterator[pa.RecordBatch], longest: int, parts: np.uint64) -> Iterator[pa.RecordBatch]:
+    """Count the phrases of texts (lang, text), and give them as runs for each language and part whenever the tries are full."""
+    tries: defaultdict[str, PhraseTrie] = defaultdict(lambda: PhraseTrie(longest))
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+            trie = tries[lang]
+            for piece in text.as_buffer().to_pybytes().translate(PLAIN).split(b"\n"):
+                trie.add(piece.split())
+                if len(trie.waiting) > WAITING:
+                    trie.count()
+                    if trie.full() or sum(t.size() for t in tries.values()) > FULL:
+                        for each in tries.items():
+                            yield from _spilled(*each, parts)
+                        tries.clear()
+                        trie = tries[lang]
+    for each in tries.items():
+        yield from _spilled(*each, parts)
+
+
 def phrase_counts(documents: DataFrame, longest: int, least: int) -> DataFrame:
     """``lang, phrase, a``: how often each phrase of up to ``longest`` words occurs, if at least ``least`` times.
 
@@ -134,36 +168,6 @@ def phrase_counts(documents: DataFrame, longest: int, least: int) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = np.uint64(size // PART_BYTES + 1)
 
-    def spilled(lang: str, trie: PhraseTrie) -> Iterator[pa.RecordBatch]:
-        trie.count()
-        found = [*trie.runs()]
-        part = np.concatenate([hashes for hashes, _, _ in found]) % parts
-        order = np.argsort(part, kind="stable")
-        phrases, times = pa.chunked_array([x for _, x, _ in found]), np.concatenate([x for _, _, x in found])
-        run = pa.table({"phrase": phrases, "n": times}).take(pa.array(order))
-        starts = np.flatnonzero(np.diff(part[order], prepend=parts))
-        for start, end in zip(starts, [*starts[1:], len(order)]):
-            yield pa.RecordBatch.from_pydict(
-                {"lang": [lang], "part": [int(part[order[start]])], "run": [_packed(run.slice(start, end - start))]}
-            )
-
-    def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tries: defaultdict[str, PhraseTrie] = defaultdict(lambda: PhraseTrie(longest))
-        for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                trie = tries[lang]
-                for piece in text.as_buffer().to_pybytes().translate(PLAIN).split(b"\n"):
-                    trie.add(piece.split())
-                    if len(trie.waiting) > WAITING:
-                        trie.count()
-                        if trie.full() or sum(t.size() for t in tries.values()) > FULL:
-                            for each in tries.items():
-                                yield from spilled(*each)
-                            tries.clear()
-                            trie = tries[lang]
-        for each in tries.items():
-            yield from spilled(*each)
-
     def merge(runs: pa.Table) -> pa.Table:
         phrases = pa.concat_tables(pa.ipc.open_stream(run.as_buffer()).read_all() for run in runs["run"])
         merged = phrases.group_by("phrase", use_threads=False).aggregate([("n", "sum")])
@@ -171,7 +175,7 @@ def phrase_counts(documents: DataFrame, longest: int, least: int) -> DataFrame:
         lang = pa.array([runs["lang"][0].as_py()] * len(merged), pa.string())
         return pa.table({"lang": lang, "phrase": merged["phrase"].cast(pa.string()), "a": merged["n_sum"]})
 
-    runs = texts.mapInArrow(count_phrases, "lang string, part long, run binary")
+    runs = texts.mapInArrow(lambda batches: counted_runs(batches, longest, parts), "lang string, part long, run binary")
     return runs.groupBy("lang", "part").applyInArrow(merge, "lang string, phrase string, a long")
 
 
