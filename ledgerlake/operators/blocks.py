@@ -97,7 +97,7 @@ def block_rows(blocks: DataFrame, name_states: DataFrame, range_width: int) -> D
         block_size("hash", "header", "body").alias("size"),
         F.col("header.consensus").alias("consensus"),
     )
-    df = resolve_accounts(distinct_blocks(base), {"consensus": "resolved_consensus"}, "no", "hash", name_states, range_width)
+    df = resolve_accounts(distinct_blocks(base), {"consensus": "resolved_consensus"}, "no", ["hash"], name_states, range_width)
     rewarded = ~enc.is_blank(F.col("consensus"))
     return df.select(
         enc.base58(F.col("hash")).alias("id"),

@@ -143,46 +143,34 @@ def resolution_table(probes: DataFrame, name_states: DataFrame, range_width: int
     )
 
 
-def name_probes(df: DataFrame, account_cols: list[str], height_col: str) -> DataFrame:
-    """Distinct (name, height) pairs that need resolving in the given columns."""
-    parts = [
-        df.where(enc.needs_resolution(F.col(c))).select(F.col(c).cast("string").alias("name"), F.col(height_col).alias("height"))
-        for c in account_cols
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.distinct()
-
-
 def resolve_accounts(
     df: DataFrame,
     columns: dict[str, str],
     height_col: str,
-    spread_col: str,
+    key: list[str],
     name_states: DataFrame,
     range_width: int = DEFAULT_RANGE_WIDTH,
 ) -> DataFrame:
     """Add a resolved text column for each binary account column.
 
-    ``columns`` maps an input binary column to the output column name.  Rows
-    that need no lookup join on ``spread_col`` (a hash of at least 13 bytes,
-    so it can never equal a name) instead of NULL: a NULL key would send all of
-    them to one shuffle partition.
+    ``columns`` maps an input binary column to the output column name.  Rows with
+    equal ``key`` have equal accounts and heights.  Only accounts that are names are looked up; what they stood for
+    is joined back by ``key``.  Rows that come partitioned by it are not shuffled again.
     """
-    table = resolution_table(name_probes(df, list(columns), height_col), name_states, range_width)
-    out = df
-    for i, (source, target) in enumerate(columns.items()):
-        key = f"_rk{i}"
-        r = table.select(
-            F.col("name").alias(key), F.col("height").alias(f"_rh{i}"), F.col("resolved").alias(f"_rv{i}")
-        )
-        needs = enc.needs_resolution(F.col(source))
-        out = out.withColumn(key, F.when(needs, F.col(source).cast("string")).otherwise(F.col(spread_col).cast("string")))
-        out = out.join(r, (out[key] == r[key]) & (out[height_col] == r[f"_rh{i}"]), "left").drop(r[key])
-        out = out.withColumn(
-            target, F.when(needs, F.col(f"_rv{i}")).otherwise(enc.encode_account(F.col(source)))
-        ).drop(key, f"_rh{i}", f"_rv{i}")
+    named = df.select(
+        *key,
+        F.col(height_col).alias("height"),
+        F.explode(F.array(*[F.struct(F.lit(t).alias("target"), F.col(c).alias("raw")) for c, t in columns.items()])).alias("p"),
+    ).where(enc.needs_resolution(F.col("p.raw")))
+    named = named.select(*key, "height", "p.target", F.col("p.raw").cast("string").alias("name"))
+    table = resolution_table(named.select("name", "height").distinct(), name_states, range_width)
+    found = named.join(table, ["name", "height"]).groupBy(*key).agg(
+        *[F.max(F.when(F.col("target") == t, F.col("resolved"))).alias(f"_{t}") for t in columns.values()]
+    )
+    out = df.join(found, key, "left")
+    for source, target in columns.items():
+        text = F.when(enc.needs_resolution(F.col(source)), F.col(f"_{target}")).otherwise(enc.encode_account(F.col(source)))
+        out = out.withColumn(target, text).drop(f"_{target}")
     return out
 
 
@@ -237,7 +225,7 @@ def name_rows(
     )
     # Only creates need the sender resolved; keep the lookup to those rows.
     rows = rows.withColumn("sender", F.when(F.col("ok") & F.col("is_create"), F.col("account")))
-    rows = resolve_accounts(rows, {"sender": "sender_text"}, "blockno", "tx_hash", name_states, range_width)
+    rows = resolve_accounts(rows, {"sender": "sender_text"}, "blockno", ["tx_hash", "blockno"], name_states, range_width)
     rows = rows.withColumn(
         "address",
         F.when(F.col("ok") & F.col("is_create"), F.col("sender_text")).otherwise(F.col("update_address")),

@@ -172,7 +172,7 @@ def first_tx_per_hash(txs: DataFrame, columns: list[str]) -> DataFrame:
     """
     keep = F.struct(*[F.col(c) for c in columns])
     return (
-        txs.groupBy("tx_hash")
+        txs.groupBy(F.coalesce("tx_hash", F.lit(b"")).alias("tx_hash"))
         .agg(F.min_by(keep, F.struct("blockno", "block_hash", "tx_index")).alias("r"))
         .select("tx_hash", "r.*")
     )
@@ -191,7 +191,7 @@ def tx_rows(decoded: DataFrame, transfer_counts: DataFrame, name_states: DataFra
         decoded,
         ["blockno", "timestamp_ns", "type", "account", "recipient", "amount", "category", "method"],
     )
-    base = resolve_accounts(base, {"account": "from", "recipient": "to"}, "blockno", "tx_hash", name_states, range_width)
+    base = resolve_accounts(base, {"account": "from", "recipient": "to"}, "blockno", ["tx_hash"], name_states, range_width)
     with_counts = base.join(transfer_counts, "tx_hash", "left").withColumn(
         "digits", enc.amount_digits(F.col("amount"))
     )

@@ -128,7 +128,7 @@ def transfer_rows(decoded_matched: DataFrame, name_states: DataFrame, range_widt
             F.struct("block_no", "block_hash"),
         ).alias("r")
     ).select("tx_hash", "ordinal", "r.*")
-    latest = resolve_accounts(latest, {"contract_address": "address"}, "block_no", "tx_hash", name_states, range_width)
+    latest = resolve_accounts(latest, {"contract_address": "address"}, "block_no", ["tx_hash", "block_no"], name_states, range_width)
     kind = F.col("a.kind")
     with_ids = latest.withColumn("tx_id", enc.base58(F.col("tx_hash")))
     return with_ids.select(
