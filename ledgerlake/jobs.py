@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlake.functions import encoding as enc
 from ledgerlake.functions.encoding import with_base58_sql
@@ -22,12 +23,13 @@ from ledgerlake.functions.jsondecode import decode_call
 from ledgerlake.operators import blocks as blk
 from ledgerlake.operators import audit, balances, chain, gaps, names, tokens, transactions, transfers
 from ledgerlake import schemas
-from ledgerlake.plans import exports, loads
+from ledgerlake.plans import exports, loads, sqlscript
 from ledgerlake.plans.derive import DEFAULT_RANGE_WIDTH, Derivation, derivation
 from ledgerlake.plans.store import DEFAULT_BUCKET_SIZE, TableStore
 from ledgerlake.session import ship_library, work_dir
 from ledgerlake.sources.exports import NoSources, Sources, distinct_blocks, read_blocks, read_export, surviving_blocks, table_path
 from ledgerlake.streaming import forks
+from ledgerlake.streaming.feed import BatchMetrics, ChangeFeed, indexed_documents
 from ledgerlake.streaming.index import arrival_stream, run_index
 
 
@@ -596,6 +598,26 @@ def export_jdbc(spark: SparkSession, data_dir: str, table: str = "tx", url: str
     return exports.read_jdbc(spark, url, table, table.upper())
 
 
+def export_sql_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five tables as SQL scripts for a MariaDB server, and read every row back from them.
+
+    ``values`` has a row's values as text in the order of its table's columns, without ``amount_float``.
+    """
+    d = _derivation(spark, data_dir)
+    path = work_dir(spark, "sql-scripts")
+    sqlscript.write_scripts(spark, {t: d.table(t) for t in schemas.TABLES}, path)
+    d.release()
+    found = sqlscript.read_scripts(spark, path, schemas.TABLES)
+    columns = {t: StructType.fromDDL(schemas.OUTPUTS[t]).names for t in schemas.TABLES}
+    values = F.col("values")
+    for table, names in columns.items():
+        if "amount_float" in names:
+            at = names.index("amount_float")
+            rest = F.concat(F.slice("values", 1, at), F.slice("values", at + 2, len(names)))
+            values = F.when(F.col("table") == table, rest).otherwise(values)
+    return found.select("table", F.col("values")[0].alias("id"), "action", values.alias("values"))
+
+
 def keyed_lookup(
     spark: SparkSession,
     data_dir: str,
@@ -731,6 +753,27 @@ def stream_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.table_rows(store)
 
 
+def stream_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow a chain that forks often, log what an outside index must create and delete, and apply that log.
+
+    Returns the documents of blocks and txs that the index holds in the end.
+    """
+    store = new_store(spark, "feed")
+    feed = ChangeFeed(store, ["block", "tx"])
+    run_index(spark, None, store, work_dir(spark, "feed-checkpoint"), table_path(data_dir, "fork_arrivals"), feed=feed)
+    doc = F.from_json("doc", "no BIGINT, blockno BIGINT, ts TIMESTAMP", exports.JSON_OPTIONS)
+    found = indexed_documents(feed.actions()).select("table", "id", doc.alias("d"))
+    return found.select("table", "id", F.coalesce("d.no", "d.blockno").alias("blockno"), "d.ts")
+
+
+def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each micro-batch wrote and removed in each table, while following a chain that forks often."""
+    store = new_store(spark, "metrics")
+    metrics = BatchMetrics(store)
+    run_index(spark, None, store, work_dir(spark, "metrics-checkpoint"), table_path(data_dir, "fork_arrivals"), metrics=metrics)
+    return metrics.table()
+
+
 class StreamStopped(RuntimeError):
     """Raised inside a micro-batch to stop a streaming run on purpose."""
 

@@ -28,7 +28,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -53,6 +54,23 @@ ID_SLOTS = 16
 LOOKUP_IDS = 500
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Another value of a setting for a while."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if previous is None else spark.conf.set(key, previous)
+
+
+def overwrite_partitions(rows: DataFrame, table: str) -> None:
+    """Replace only those partitions of a table that ``rows`` has rows for."""
+    with setting(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        rows.write.insertInto(table, overwrite=True)
+
+
 @dataclass
 class TableStore:
     spark: SparkSession
@@ -219,13 +237,8 @@ class TableStore:
         known = known.select("id", "table", F.col("height").alias("_height"))
         again = new.join(known, ["id", "table"]).where(F.col("height") != F.col("_height")).select("id", "table").distinct()
         # A filter on many ids is only tested against each file's Bloom filters if this allows so many.
-        key = "spark.sql.parquet.pushdown.inFilterThreshold"
-        previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, str(LOOKUP_IDS))
-        try:
+        with setting(self.spark, "spark.sql.parquet.pushdown.inFilterThreshold", str(LOOKUP_IDS)):
             again.write.insertInto(self.qualified("repeated_ids"), overwrite=False)
-        finally:
-            self.spark.conf.set(key, previous)
         self._refresh("repeated_ids")
         new.hint("rebalance", "table", "slot").write.insertInto(self.qualified("ids"), overwrite=False)
         self._refresh("ids")
@@ -237,14 +250,7 @@ class TableStore:
         frozen = rows.checkpoint(eager=True)
         written = {r[0] for r in frozen.select("bucket").distinct().collect()}
         if written:
-            # Dynamic mode replaces only the buckets present in ``frozen``.
-            key = "spark.sql.sources.partitionOverwriteMode"
-            previous = self.spark.conf.get(key, None)
-            self.spark.conf.set(key, "dynamic")
-            try:
-                frozen.write.insertInto(self.qualified(table), overwrite=True)
-            finally:
-                self.spark.conf.set(key, previous or "static")
+            overwrite_partitions(frozen, self.qualified(table))
             self._refresh(table)
         existing = set(self.partitions(table))
         for b in sorted(set(buckets) - written):

@@ -71,5 +71,5 @@ def test_read_range_prunes_buckets_and_keeps_exact_heights(spark):
         want = [h for h in range(45) if h >= lo and (hi < 0 or h <= hi)]
         assert got == want, (lo, hi)
     plan = store.read_range("block", 12, 18)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "bucket" in plan
+    assert "PartitionFilters: [isnotnull(bucket" in plan and ">= 1)" in plan.split("PartitionFilters")[1]
     store.drop()
