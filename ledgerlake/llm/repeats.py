@@ -184,6 +184,23 @@ def equal_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.append(True, (ranked[1:] != ranked[:-1]).any(axis=1)))
 
 
+def joined_ranges(a: np.ndarray, b: np.ndarray, start: np.ndarray, end: np.ndarray) -> pd.DataFrame:
+    """One row for each text (a, b), with the starts and ends of its ranges; those that overlap or touch are joined."""
+    if not len(start):
+        return pd.DataFrame({"a": a, "b": b, "starts": None, "ends": None})
+    order = np.lexsort((start, b, a))
+    a, b, start, end = a[order], b[order], start[order], end[order]
+    text = np.cumsum((np.diff(a, prepend=a[:1]) != 0) | (np.diff(b, prepend=b[:1]) != 0))
+    # Every text has a stretch of numbers of its own, so one running maximum serves all.
+    stretch = text * (int(end.max()) + 1)
+    reached = np.maximum.accumulate(end + stretch)
+    new = np.flatnonzero(np.append(True, (start + stretch)[1:] > reached[:-1]))
+    ends = (reached - stretch)[np.append(new[1:], len(start)) - 1]
+    first = np.flatnonzero(np.append(True, np.diff(text[new]) != 0))
+    starts, ends = np.split(start[new], first[1:]), np.split(ends, first[1:])
+    return pd.DataFrame({"a": a[new[first]], "b": b[new[first]], "starts": starts, "ends": ends})
+
+
 def _arrays(*arrays: np.ndarray) -> list[bytes]:
     return [zstandard.compress(a.tobytes()) for a in arrays]
 
@@ -199,7 +216,7 @@ def _distinct(batch: pd.DataFrame) -> Iterator[tuple[int, int, np.ndarray, int]]
 
 
 def removable_ranges(documents: DataFrame) -> DataFrame:
-    """``a, b`` (the key of a text) and ``ranges`` of its UTF-8 bytes that are repeated windows, perhaps overlapping."""
+    """``a, b`` (the key of a text) and ``ranges`` (starts, ends) of its UTF-8 bytes that are repeated windows, perhaps overlapping."""
     spark = documents.sparkSession
     texts = documents.select(F.inline(F.array(text_key(F.col("text")))), "text").where(F.octet_length("text") >= LENGTH)
 
@@ -379,13 +396,12 @@ def removable_ranges(documents: DataFrame) -> DataFrame:
                 spots, first = _array(spots, np.int64).reshape(-1, 3), np.cumsum(times) - times
                 each = np.repeat(np.arange(len(entry)), times[entry])
                 spot = spots[np.arange(len(each)) - np.repeat(np.cumsum(times[entry]) - times[entry], times[entry]) + first[entry[each]]]
-                yield pd.DataFrame(
-                    {"a": spot[:, 0], "b": spot[:, 1], "start": spot[:, 2] - high[each], "end": spot[:, 2] - low[each] + LENGTH}
-                )
+                yield joined_ranges(spot[:, 0], spot[:, 1], spot[:, 2] - high[each], spot[:, 2] - low[each] + LENGTH)
 
     spots = judged.where("spots is not null").select("run_no", "spots")
-    ranges = spots.join(marks, "run_no").mapInPandas(spread, "a long, b long, start long, end long")
-    return ranges.groupBy("a", "b").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    ranges = spots.join(marks, "run_no").mapInPandas(spread, "a long, b long, starts array<long>, ends array<long>")
+    pairs = F.collect_list(F.arrays_zip("starts", "ends"))
+    return ranges.groupBy("a", "b").agg(F.flatten(pairs).alias("ranges"))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -404,7 +420,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             for doc_id, text, spans in zip(batch["doc_id"], batch["text"], batch["ranges"]):
                 data, kept, at, removed, count = text.encode("utf-8", "replace"), [], 0, 0, 0
                 last = -1
-                for start, end in sorted((s["start"], s["end"]) for s in (spans if spans is not None else ())):
+                for start, end in sorted((s["starts"], s["ends"]) for s in (spans if spans is not None else ())):
                     count += start > last
                     kept.append(data[at:start])
                     removed += max(end - max(start, at), 0)

@@ -257,6 +257,14 @@ def test_a_common_line_does_not_fill_one_task(spark, monkeypatch):
     assert {r.doc_id: r.n_removed for r in got if r.n_removed} == {0: len(texts[0]), 7: 300, 300: 300}
 
 
+def test_ranges_are_joined_by_text():
+    rows = [(1, 5, 0, 200), (1, 5, 900, 1100), (1, 4, 150, 350), (1, 5, 200, 400), (2, 5, 0, 200), (1, 5, 10, 390)]
+    found = repeats.joined_ranges(*np.array(rows).T)
+    got = [(r.a, r.b, r.starts.tolist(), r.ends.tolist()) for r in found.itertuples()]
+    assert got == [(1, 4, [150], [350]), (1, 5, [0, 900], [400, 1100]), (2, 5, [0], [200])]
+    assert repeats.joined_ranges(*np.zeros((4, 0), int)).empty
+
+
 def test_anchors_do_not_depend_on_chunks(monkeypatch):
     rng = np.random.default_rng(5)
     data = rng.integers(97, 100, 5000).astype(np.uint8)
