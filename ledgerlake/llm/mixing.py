@@ -18,7 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 ROUNDS = 24
 # Rows in one part of a source's running sum, and the fewest such parts.
 PART_ROWS, LEAST_PARTS = 50_000, 64
-SHARD_SLOTS = 4096
+SHARD_SLOTS, TASK_SLOTS = 4096, 30_000
 CELLS = 1024
 
 
@@ -109,6 +109,8 @@ def drawn_blocks(sources: DataFrame, block: int, seed: int) -> DataFrame:
     scaled = counts.select("*", F.sum("n").over(so_far).alias("seen"), all_draws.alias("draws")).join(plan, "source_no")
     first, last = (F.round(n * F.col("slots") / F.col("draws")).cast("long") for n in (F.col("seen") - F.col("n"), F.col("seen")))
     slots = scaled.withColumn("first", first).withColumn("last", last - 1).where("last >= first")
+    # Few rows stand for many slots, so they are dealt out by the number of slots.
+    slots = slots.repartition(total // TASK_SLOTS + 1, "source_no", "shard")
     numbered = slots.withColumn("nth", F.explode(F.sequence("first", "last")))
 
     key = [F.lit(seed), F.col("source_no"), F.expr("nth div blocks")]
