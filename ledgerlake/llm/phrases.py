@@ -25,7 +25,7 @@ from ledgerlake.llm.common import stored
 # Letters in lower case, and every character that ends a piece as a line feed.
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans((ascii_uppercase + PIECE_ENDS).encode(), ascii_lowercase.encode() + b"\n" * len(PIECE_ENDS))
-BURST, FULL = 1 << 16, 1_000_000
+BURST, FULL = 1 << 16, 600_000
 WAITING = 1 << 17
 # Bytes of text whose phrases are merged in one task.
 PART_BYTES = 8_000_000
