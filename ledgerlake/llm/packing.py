@@ -97,7 +97,11 @@ def pieces(documents: DataFrame, ranks_file: str, size: int = 2048, end_id: int
 
 
 class Packer:
-    """Bins of one group; ``bin_of`` says where each piece is."""
+    """Bins of one group; ``bin_of`` says where each piece is.
+
+    The first placing is best from long pieces to short ones, and the search works on what is left then.  It tries
+    pairs among the eight longest pieces of a bin only.
+    """
 
     def __init__(self, lengths: np.ndarray, size: int):
         self.lengths, self.size = lengths.astype(np.int64), size
@@ -191,7 +195,7 @@ def pack(documents: DataFrame, ranks_file: str, size: int = 2048, end_id: int =
     columns = full.columns
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("number", ignore_index=True)
+        group = group.sort_values(["length", "number"], ascending=[False, True], ignore_index=True)
         packer = Packer(group["length"].to_numpy(), size)
         packer.improve()
         place = int(group["place"].iloc[0])

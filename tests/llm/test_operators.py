@@ -111,6 +111,14 @@ def test_exchanges_empty_bins():
     assert (2048 - np.bincount(packer.bin_of, lengths, len(packer.free)) == packer.free).all() and (packer.free >= 0).all()
 
 
+def test_pieces_from_long_to_short_need_hardly_more_bins_than_ids_do():
+    random = np.random.default_rng(1)
+    lengths = np.sort(np.minimum(random.lognormal(5.5, 1, 20_000).astype(int) + 1, 2047))[::-1]
+    packer = packing.Packer(lengths, 2048)
+    packer.improve()
+    assert (packer.free < 2048).sum() <= -(-lengths.sum() // 2048) + 1
+
+
 # What the fixed patterns must give, written with Python's own search.
 KINDS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
