@@ -7,6 +7,7 @@ of each as Parquet under the shared work folder and reads it back for the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import read_table, stored
 from ledgerlake.llm.decontaminate import without_benchmark_passages
@@ -20,8 +21,8 @@ from ledgerlake.session import ship_library
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
-    scored = score_toxicity(docs, learn_toxicity(spark, sf_dir))
-    return scored.where("predicted = 0").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")  # so no column of theirs is taken for a score
+    return score_toxicity(rows, learn_toxicity(spark, sf_dir)).where("predicted = 0").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
