@@ -8,7 +8,7 @@ finds them all, and the exact similarity of the weighted shingles decides.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import small_or_not, stored, text_key
@@ -58,69 +58,95 @@ def similarity(a: str, b: str) -> Column:
     return F.expr(f"{shared} / (size({a}) + size({b}) - {shared})")
 
 
+def window_starts(least: float) -> Column:
+    """First shingles of the windows of ``m`` shingles that may be ``least`` similar to an item of that length.
+
+    ``spots`` has the places, in order, of the text's shingles that stand anywhere in such an
+    item, and ``n`` is how many shingles the text has.  Similarity ``least`` takes a share
+    2 * least / (1 + least) of a whole window; one that reaches over an end of the text has
+    fewer shingles and needs ``least`` of the item's.  Each window is found from the first
+    spot in it, so none comes twice.
+    """
+    whole, cut = f"ceil({2 * least / (1 + least)!r}D * m - 1e-9)", f"ceil({least!r}D * m - 1e-9)"
+    first = f"greatest(if(i = 0, 1 - m, get(spots, i - 1) + 1), get(spots, int(i + {cut} - 1)) - m + 1)"
+    enough = f"get(spots, int(i + if(w >= 0 and w + m <= n, {whole}, {cut}) - 1)) < w + m"
+    return F.expr(
+        f"flatten(transform(slice(spots, 1, int(greatest(size(spots) - {cut} + 1, 0))), (spot, i) ->"
+        f" if({first} <= spot, filter(sequence(int({first}), spot), w -> {enough}), array())))"
+    )
+
+
 def find_benchmark_passages(
     documents: DataFrame, benchmark: DataFrame, least: float = 0.8, radius: int = 19
 ) -> DataFrame:
     """``key`` (of the text), ``item_id``, ``first_word`` and ``similarity`` of each repeated item.
 
-    Windows that share no shingle with any item have similarity 0, so only those
-    get a fingerprint in which a shingle stands where it stands in an item of the
-    window's length.  Where the text starts or ends within a window, the window
-    is as much shorter.  Items of fewer than five words have no shingle and match
-    nothing, nor do null and short texts.  Equal texts are examined once.  At
-    similarity 0.8 two fingerprints differ in about 10 bits; the default ``radius``
-    leaves room for chance.
+    All windows of an item's length are held against it, whatever the order of their
+    words.  Only those with too few of the items' shingles to reach ``least`` get no
+    fingerprint.  Where the text starts or ends within a window, the window is as much
+    shorter.  Of windows that start within half an item's length of the next one, the most
+    similar is returned, and of equals the first.  Items of fewer than five words have no
+    shingle and match nothing, nor do null and short texts.  Equal texts are examined
+    once.  At similarity 0.8 two fingerprints differ in about 10 bits; the default
+    ``radius`` leaves room for chance.
     """
     items = stored(
         benchmark.select("item_id", text_words(F.col("text")).alias("words"))
         .where(F.size("words") >= SHINGLE)
-        .select("item_id", F.size("words").alias("length"), shingles("words").alias("item_grams"))
+        .select((F.size("words") - (SHINGLE - 1)).alias("m"), "item_id", shingles("words").alias("item_grams"))
         .withColumn("item_no", F.monotonically_increasing_id()),
         "items",
     )
-    item_grams = stored(
-        items.select("length", F.posexplode("item_grams").alias("place", "gram")).distinct(), "item-shingles"
-    )
-    rows = documents.select("text", text_key(F.col("text")).alias("key"), text_words(F.col("text")).alias("words"))
-    spots = stored(
-        rows.select("key", F.posexplode(shingles("words")).alias("at", "gram"))
+    item_grams = stored(items.select("m", F.explode("item_grams").alias("gram")).distinct(), "item-shingles")
+    rows = documents.select(text_key(F.col("text")).alias("key"), text_words(F.col("text")).alias("words"))
+    spots = (
+        rows.select("key", F.size("words").alias("n_words"), F.posexplode(shingles("words")).alias("at", "gram"))
         .join(small_or_not(item_grams), "gram")
-        .select("key", (F.col("at") - F.col("place")).alias("first_word"), "length")
-        .distinct(),
-        "spots",
+        .groupBy("key", "m")
+        .agg((F.max("n_words") - (SHINGLE - 1)).alias("n"), F.array_sort(F.collect_set("at")).alias("spots"))
+    )
+    starts = stored(
+        spots.select("key", "m", window_starts(least).alias("starts")).where(F.size("starts") > 0), "starts"
     )
-    texts = stored(
+    texts = (
         documents.select("text", text_key(F.col("text")).alias("key"))
-        .join(small_or_not(spots.select("key").distinct()), "key", "left_semi")
+        .join(small_or_not(starts.select("key").distinct()), "key", "left_semi")
         .groupBy("key")
-        .agg(F.any_value("text").alias("text")),
-        "suspects",
+        .agg(F.any_value("text").alias("text"))
     )
     windows = (
         texts.select("key", text_words(F.col("text")).alias("words"))
         .select("key", shingles("words").alias("grams"))
-        .join(spots, "key")
+        .join(starts, "key")
+        .select("key", "m", "grams", F.explode("starts").alias("start"))
         .select(
             "key",
-            F.greatest("first_word", F.lit(0)).alias("first_word"),
-            "length",
-            F.expr(
-                f"slice(grams, greatest(first_word, 0) + 1, length - {SHINGLE - 1} + least(first_word, 0))"
-            ).alias("window"),
+            "m",
+            F.greatest("start", F.lit(0)).alias("first_word"),
+            F.expr("slice(grams, greatest(start, 0) + 1, m + least(start, 0))").alias("window"),
         )
-        .where(F.size("window") > 0)
     )
     printed = stored(windows.withColumn("print", simhash("window")), "windows")
-    wanted = items.select("item_no", "length", simhash("item_grams").alias("item_print"))
+    wanted = items.select("item_no", "m", simhash("item_grams").alias("item_print"))
     keys = wanted.select("*", _blocks("item_print", radius // len(BLOCKS)).alias("part"))
-    near = printed.select("*", _blocks("print", 0).alias("part")).join(keys, ["length", "part"])
-    return (
+    near = printed.select("*", _blocks("print", 0).alias("part")).join(keys, ["m", "part"])
+    alike = (
         near.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
-        .dropDuplicates(["key", "first_word", "length", "item_no"])
+        .drop("part")
+        .distinct()
         .join(items.select("item_no", "item_id", "item_grams"), "item_no")
         .withColumn("similarity", similarity("window", "item_grams"))
         .where(F.col("similarity") >= least)
-        .select("key", "item_id", "first_word", "similarity")
+    )
+    in_order = Window.partitionBy("key", "item_no").orderBy("first_word")
+    apart = F.col("first_word") - F.lag("first_word").over(in_order) > F.col("m") / 2
+    best = F.max_by(F.struct("first_word", "similarity"), F.struct("similarity", -F.col("first_word")))
+    return (
+        alike.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+        .withColumn("place", F.sum("apart").over(in_order))
+        .groupBy("key", "item_no", "item_id", "place")
+        .agg(best.alias("best"))
+        .select("key", "item_id", "best.*")
         .distinct()
     )
 

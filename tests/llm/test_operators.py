@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import decontaminate, license_scan, neighbours, packing, personal_data, quality, queries, repeats, simhash, toxicity, url_rules
+from ledgerlake.llm.common import text_key
 from ledgerlake.llm.license_texts import LICENSE_TEXTS
 
 DOCUMENTS = "doc_id long, text string, row_no string, key string, spans string"
@@ -80,6 +81,63 @@ def test_benchmark_passages(spark):
     assert sorted(r.doc_id or -1 for r in left.collect()) == [-1, 1, 3, 900]
 
 
+def repeated_items(texts, items, least=0.8):
+    """What a search of every window finds: (text, item, first word of the best window, similarity)."""
+
+    def grams(text):
+        parts = text.split()
+        return [tuple(parts[i : i + 5]) for i in range(len(parts) - 4)]
+
+    found = set()
+    for t, text in enumerate(texts):
+        for item_id, item in items:
+            have, wanted = grams(text), grams(item)
+            m, last, best = len(wanted), None, None
+            for start in range(1 - m, len(have)):
+                window = have[max(start, 0) : start + m]
+                shared = sum((Counter(window) & Counter(wanted)).values())
+                likeness = shared / (len(window) + m - shared)
+                if likeness < least:
+                    continue
+                first = max(start, 0)
+                if best and first - last > m / 2:
+                    found.add((t, item_id, best[1], round(best[0], 9)))
+                    best = None
+                last = first
+                if not best or likeness > best[0]:
+                    best = (likeness, first)
+            if best:
+                found.add((t, item_id, best[1], round(best[0], 9)))
+    return found
+
+
+def test_benchmark_passages_equal_a_search_of_all_windows(spark):
+    long, middle, short, periodic = words(50, 80), words(51, 37), words(52, 14), "a b c d e f g " * 6
+    halves = " ".join(long.split()[40:] + long.split()[:40])
+    shifted = " ".join([*middle.split()[:20], "extra", *middle.split()[20:]])
+    texts = [
+        f"{words(60, 50)} {halves} {words(61, 20)}",
+        f"{words(62, 9)} {shifted} {words(63, 200)} {middle} {middle} {short}",
+        " ".join(long.split()[6:]),
+        " ".join(long.split()[:73]) + " " + words(64, 3),
+        " ".join(long.split()[:60]),
+        periodic + words(65, 30) + " " + periodic,
+        "",
+    ]
+    items = [(1, long), (2, middle), (3, short), (4, periodic), (5, words(66, 37))]
+    benchmark = spark.createDataFrame([*items, items[0]], "item_id long, text string")
+    df = spark.createDataFrame([(t,) for t in [*texts, texts[0], None]], "text string")
+    found = decontaminate.find_benchmark_passages(df, benchmark)
+    keyed = df.distinct().select("text", text_key(F.col("text")).alias("key"))
+    rows = [
+        (texts.index(r.text), r.item_id, r.first_word, round(r.similarity, 9))
+        for r in keyed.join(found, "key").collect()
+    ]
+    wanted = repeated_items(texts, items)
+    assert len(rows) == len(set(rows)) and set(rows) == wanted
+    assert {(0, 1), (2, 1), (3, 1), (5, 4)} <= {r[:2] for r in rows}
+
+
 def test_packing(spark):
     from tokenizers import Tokenizer
 
