@@ -28,6 +28,36 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9][\x20-
 # Any word with three digits in a row may be an identifier.
 CANDIDATE = r"(?<![\p{L}\p{N}_-])[\p{L}\p{N}_-]*[0-9]{3}[\p{L}\p{N}_-]*+"
 SPAN = "array<struct<start:long,end:long,value:string>>"
+# A text is read in chunks of so many code points, and numbers are added up in blocks of so many.
+CHUNK, STEP = 512, 64
+CHUNKS = f"regexp_extract_all(text, '(?s).{{1,{CHUNK}}}', 0)"
+
+
+def _with(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``, worked out once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _before(values: str, merge: str) -> str:
+    """What ``merge`` (of ``a`` and ``x``) makes of all numbers before each one, from 0.
+
+    Numbers are merged by blocks first, so that an array of 100,000 takes few steps for each.
+    """
+
+    def merged(part: str, start: str = "0L") -> str:
+        return f"aggregate({part}, {start}, (a, x) -> {merge})"
+
+    blocks = f"transform(sequence(0, int(size(v) div {STEP})), b -> {merged(f'slice(v, b * {STEP} + 1, {STEP})')})"
+    bases = f"transform(blocks, (x, b) -> {merged('slice(blocks, 1, b)')})"
+    each = merged(f"slice(v, i - i % {STEP} + 1, i % {STEP})", f"bases[int(i div {STEP})]")
+    return _with("v", values, _with("blocks", blocks, _with("bases", bases, f"transform(v, (x, i) -> {each})")))
+
+
+def _piece(start: str, end: str) -> str:
+    """The text from ``start`` to ``end``, read from its ``chunks`` without counting from the beginning."""
+    first, last = f"int(({start}) div {CHUNK})", f"int(({end}) div {CHUNK})"
+    near = f"array_join(slice(chunks, {first} + 1, {last} - {first} + 1), '')"
+    return f"substring({near}, int(({start}) % {CHUNK} + 1), int(({end}) - ({start})))"
 
 
 def _spans(pattern: str, hint: str) -> Column:
@@ -35,10 +65,20 @@ def _spans(pattern: str, hint: str) -> Column:
     quoted, marked = ("'" + p.replace("\\", "\\\\").replace("'", "\\'") + "'" for p in (pattern, hint))
     found = f"""zip_with(split(text, {quoted}, -1), regexp_extract_all(text, {quoted}, 0), (gap, value) ->
         struct(length(gap) as gap, coalesce(length(value), 0) as size, value as value))"""
-    placed = f"""transform(array({found}), all -> transform(filter(all, x -> x.value is not null), (x, i) ->
-        struct(aggregate(slice(all, 1, i), 0L, (n, y) -> n + y.gap + y.size) + x.gap as start, x.size as size, x.value as value)))[0]"""
-    ended = f"transform({placed}, x -> struct(x.start as start, x.start + x.size as end, x.value as value))"
-    return F.expr(f"if(text rlike {marked}, {ended}, array())").cast(SPAN)
+    placed = "transform(all, (y, i) -> struct(sums[i] + y.gap as start, sums[i] + y.gap + y.size as end, y.value as value))"
+    sums = _before("transform(all, y -> bigint(y.gap + y.size))", "a + x")
+    matches = f"filter({_with('all', found, _with('sums', sums, placed))}, y -> y.value is not null)"
+    return F.expr(f"if(text rlike {marked}, {matches}, array())").cast(SPAN)
+
+
+def _apart(spans: str, others: str) -> Column:
+    """Those of ``spans`` that overlap none of ``others``, which are looked through by blocks in order of their starts."""
+    side = "int(ceil(sqrt(size(o))))"
+    blocks = f"""transform(sequence(0, int((size(o) - 1) div {side})), b -> {_with('part', f'slice(o, b * {side} + 1, {side})',
+        'struct(part[0].start as start, array_max(transform(part, y -> y.end)) as end, part as part)')})"""
+    meets = "exists(blocks, b -> x.start < b.end and b.start < x.end and exists(b.part, y -> x.start < y.end and y.start < x.end))"
+    kept = _with("blocks", blocks, f"filter({spans}, x -> not {meets})")
+    return F.expr(_with("o", f"array_sort({others})", f"if(size(o) = 0 or size({spans}) = 0, {spans}, {kept})"))
 
 
 def _valid(kind: str, spans: Column) -> Column:
@@ -62,10 +102,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.struct("*").alias("row"), text, number)
     rows = rows.withColumns({kind: _spans(PATTERNS[kind], HINTS[kind]) for kind in PATTERNS})
     rows = rows.withColumns({kind: _valid(kind, kind) for kind in PATTERNS})
-    known = " or ".join(f"exists({kind}, y -> x.start < y.end and y.start < x.end)" for kind in PATTERNS)
     rows = rows.withColumn("candidates", _spans(CANDIDATE, "[0-9]{3}"))
-    rows = rows.withColumn("candidates", F.expr(f"filter(candidates, x -> not ({known}))"))
-    return rows
+    return rows.withColumn("candidates", _apart("candidates", f"concat({', '.join(PATTERNS)})"))
 
 
 def _with_context(kind: str) -> Column:
@@ -73,8 +111,8 @@ def _with_context(kind: str) -> Column:
 
     The label is one word with its punctuation.  A pattern that the text has no words for is left out.
     """
-    before = "lower(substring(text, greatest(x.start - 59, 1), least(x.start, 60)))"
-    after = "lower(substring(text, x.end + 1, 60))"
+    before = f"lower({_piece('greatest(x.start - 60, 0)', 'x.start')})"
+    after = f"lower({_piece('x.end', 'x.end + 60')})"
     found = {
         "words": rf"regexp_replace(regexp_extract({before}, '(\\p{{L}}+\\P{{L}}+\\p{{L}}+)\\P{{L}}*$', 1), '\\P{{L}}+', ' ')",
         "label": rf"regexp_replace(regexp_extract({before}, '(\\p{{L}}+[^\\p{{L}}\\p{{N}}]*)$', 1), '\\s+', '')",
@@ -135,6 +173,8 @@ def detect_personal_data(documents: DataFrame, least_confidence: float = 0.8) ->
     """
     kinds = [*PATTERNS, "candidates"]
     rows = find_personal_data(documents)
+    marked = " or ".join(f"size({kind}) > 0" for kind in kinds)
+    rows = rows.withColumn("chunks", F.expr(f"if({marked}, {CHUNKS}, array())"))
     rows = stored(rows.select("row", "row_no", F.concat(*map(_with_context, kinds)).alias("marks")), "spans")
     marks = rows.where(F.size("marks") > 0).select("row_no", F.inline("marks"))
     marks = marks.select("row_no", "kind", "start", "end", "value", F.explode("patterns").alias("pattern"))
@@ -163,11 +203,13 @@ def redact(documents: DataFrame) -> DataFrame:
     others = [c for c in documents.columns if c != "text"]
     whole = documents.select(F.struct(*others).alias("whole"), "text")
     found = detect_personal_data(whole)
-    text = F.expr(
-        """aggregate(array_sort(transform(spans, s -> struct(s.start, s.end, s.kind))), struct(0L as at, '' as done),
-        (a, s) -> if(s.end <= a.at, a, struct(s.end as at,
-            concat(a.done, substring(text, int(a.at + 1), int(greatest(s.start - a.at, 0))), '[', upper(s.kind), ']') as done)),
-        a -> concat(a.done, substring(text, int(a.at + 1))))"""
-    )
+    found = found.withColumn("chunks", F.expr(f"if(size(spans) > 0, {CHUNKS}, array())"))
+    marks = "array_sort(transform(spans, s -> struct(s.start, s.end, s.kind)))"
+    # How far the spans before each one reach.
+    done = _before("transform(marks, s -> s.end)", "greatest(a, x)")
+    part = f"if(s.end <= done[i], '', concat({_piece('done[i]', 'greatest(s.start, done[i])')}, '[', upper(s.kind), ']'))"
+    rest = _piece("array_max(done_to)", "bigint(length(text))")
+    whole_text = f"concat(array_join(transform(marks, (s, i) -> {part}), ''), {_with('done_to', 'transform(marks, s -> s.end)', rest)})"
+    text = F.expr(_with("marks", marks, _with("done", done, whole_text)))
     changed = F.when(F.size("spans") > 0, text).otherwise(F.col("text")).alias("text")
     return found.select(*[changed if c == "text" else F.col(f"whole.`{c}`") for c in documents.columns])
