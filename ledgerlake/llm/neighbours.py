@@ -32,6 +32,15 @@ def chi_square_share(x: float, dimensions: int = DIMENSIONS) -> float:
     return 1 - exp(-min(half, 700)) * sum(half**i / factorial(i) for i in range(dimensions // 2))
 
 
+def chi_square_limit(share: float, dimensions: int = DIMENSIONS) -> float:
+    """The value that ``share`` of a chi-square distribution stays below."""
+    low, high = 0.0, 1000.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if chi_square_share(middle, dimensions) < share else (low, middle)
+    return high
+
+
 def projection(width: int) -> np.ndarray:
     return np.random.default_rng(20).normal(size=(width + 1, DIMENSIONS))
 
@@ -82,8 +91,11 @@ def cell(points: np.ndarray, nodes: list[tuple[int, float]], depth: int) -> np.n
 
 def box_distance(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Squared distance from each point to each box, 0 inside."""
-    outside = np.maximum(np.maximum(low[None] - points[:, None], points[:, None] - high[None]), 0)
-    return (outside**2).sum(axis=2)
+    total = np.zeros((len(points), len(low)))
+    for axis in range(points.shape[1]):
+        along = points[:, axis, None]
+        total += np.maximum(np.maximum(low[:, axis] - along, along - high[:, axis]), 0) ** 2
+    return total
 
 
 def search_block(
@@ -92,18 +104,25 @@ def search_block(
     """The best ``k`` of a block for each query, as (query, vector, product, squared distance).
 
     ``bounds`` has the squared distance of the ``k``-th neighbour that each query already has.
+    Leaves are opened by projected distance.  A vector's product is worked out only if the test
+    leaves it a chance, by its own projected distance, to be nearer than the ``k``-th so far.
     """
     vectors, starts, copies, edges = index["vectors"].astype(float), index["starts"], index["copies"], index["edges"]
-    near = box_distance(project(queries, longest, query=True), index["low"], index["high"])
-    for own, query, boxes, bound in zip(ids.tolist(), queries, near, bounds):
-        order, norm = np.argsort(boxes), float(query @ query)
+    flat, limit = project(vectors, longest), chi_square_limit(sure)
+    lengths, leaf = (flat**2).sum(axis=1), np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    for own, query, bound in zip(ids.tolist(), queries, bounds):
+        place = project(query[None], longest, query=True)
+        boxes, norm = box_distance(place, index["low"], index["high"])[0], float(query @ query)
+        apart = lengths - 2 * (flat @ place[0]) + float(place[0] @ place[0])
+        order = np.argsort(boxes)
+        turn = np.empty(len(order), np.int64)
+        turn[order] = np.arange(len(order))
+        turn = turn[leaf]
         rows, products, done = np.zeros(0, np.int64), np.zeros(0), 0
-        while done < len(order):
-            if bound < np.inf and chi_square_share(boxes[order[done]] / max(bound, 1e-12)) >= sure:
-                break
-            taken = order[done : done + max(2, done)]
-            done += len(taken)
-            new = np.concatenate([np.arange(starts[i], starts[i + 1]) for i in taken])
+        while done < len(order) and boxes[order[done]] <= limit * bound:
+            upto = done + max(2, 3 * done)
+            new = np.flatnonzero((turn >= done) & (turn < upto) & (apart <= limit * bound + 1e-9 * longest))
+            done = upto
             rows, products = np.append(rows, new), np.append(products, vectors[new] @ query)
             if len(rows) > k + 1:
                 best = np.argpartition(-products, k)[: k + 1]
@@ -119,13 +138,14 @@ def search_block(
 
 
 def nearest(
-    vectors: DataFrame, is_query: Column, k: int = 20, sure: float = 0.98, id_column: str = "vec_id", column: str = "embedding"
+    vectors: DataFrame, is_query: Column, k: int = 20, sure: float = 0.95, id_column: str = "vec_id", column: str = "embedding",
+    block: int = BLOCK,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest found for each query row, nearest first.
 
     ``score`` is the exact inner product.  Ties go to the smaller id.  Vectors that are
-    null, zero, or hold null or non-finite components take no part; the others must
-    have one length.  Rows with equal id and vector count once.  Of equal vectors only
+    null, zero, or hold null or non-finite components take no part, nor do those of another
+    length than most.  A true neighbour is found with a probability of at least ``sure``.  Rows with equal id and vector count once.  Of equal vectors only
     the ``k + 1`` smallest ids are indexed: no query can return more of them.
     The top splits are fitted to a sample of ``SAMPLE`` rows; every row is indexed.
     """
@@ -140,9 +160,10 @@ def nearest(
         "vectors",
     )
     norm = F.expr("aggregate(vector, 0D, (s, x) -> s + double(x) * double(x))")
-    count, longest = points.agg(F.count("*"), F.max(norm)).first()
-    longest = float(longest or 0)
-    depth = max(0, int(np.ceil(np.log2(max(count, 1) / BLOCK))))
+    lengths = points.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n"), F.max(norm).alias("longest"))
+    width, count, longest = lengths.orderBy(F.desc("n"), "width").first() or (0, 0, 0.0)
+    points, rows = (df.where(F.size("vector") == width) for df in (points, rows))
+    depth = max(0, int(np.ceil(np.log2(max(count, 1) / block))))
     sample = points.where(F.pmod(F.xxhash64("vector"), F.lit(1 << 30)) <= int((1 << 30) * min(1, SAMPLE / max(count, 1))))
     nodes: list[tuple[int, float]] = []
     if depth:
@@ -155,22 +176,22 @@ def nearest(
 
     dealt = stored(points.withColumn("cell", cell_of("vector")), "cells")
     # A cell that the sample misjudged is cut by hash, so that no block grows without bound.
-    cuts = dealt.groupBy("cell").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("cuts"))
+    cuts = dealt.groupBy("cell").agg(F.ceil(F.count("*") / (2 * block)).alias("cuts"))
     dealt = dealt.join(F.broadcast(cuts), "cell").withColumn("cut", F.pmod(F.xxhash64("vector"), F.col("cuts")))
 
-    def build(block: pd.DataFrame) -> pd.DataFrame:
-        matrix = np.stack(block["vector"].to_numpy())
+    def build(part: pd.DataFrame) -> pd.DataFrame:
+        matrix = np.stack(part["vector"].to_numpy())
         flat = project(matrix.astype(float), longest)
         leaves = split(flat, LEAF)
         order = np.concatenate(leaves)
-        ids = [block["ids"].iloc[i] for i in order]
+        ids = [part["ids"].iloc[i] for i in order]
         packed = io.BytesIO()
         np.savez(
             packed, vectors=matrix[order], copies=np.concatenate(ids), edges=np.cumsum([0, *map(len, ids)]),
             starts=np.cumsum([0, *map(len, leaves)]),
             low=np.array([flat[x].min(axis=0) for x in leaves]), high=np.array([flat[x].max(axis=0) for x in leaves]),
         )
-        place = int(block["cell"].iloc[0]) * 1_000_000 + int(block["cut"].iloc[0])
+        place = int(part["cell"].iloc[0]) * 1_000_000 + int(part["cut"].iloc[0])
         return pd.DataFrame(
             {"block": [place], "low": [flat.min(axis=0)], "high": [flat.max(axis=0)], "tree": [packed.getvalue()]}
         )
@@ -183,27 +204,29 @@ def nearest(
     blocks = np.array([b.block for b in boxes])
     low, high = (np.array([b[i] for b in boxes]).reshape(len(boxes), DIMENSIONS) for i in (1, 2))
     asked = stored(rows.where(is_query).distinct().withColumnsRenamed({"vec_id": "query_id"}), "queries")
-    chunks = -(-asked.count() // QUERIES) or 1
+    limit = chi_square_limit(sure)
 
     def visit(queries: DataFrame, home: bool) -> DataFrame:
         """Search the nearest block of each query, or all others that the test doesn't rule out."""
 
         def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                if batch.empty or not len(blocks):
+            for batch in (b.iloc[i : i + 1024] for b in batches for i in range(0, len(b), 1024)):
+                if not len(blocks):
                     continue
                 flat = project(np.stack(batch["vector"].to_numpy()).astype(float), longest, query=True)
                 apart = box_distance(flat, low, high)
                 closest = np.zeros(apart.shape, bool)
                 closest[np.arange(len(apart)), apart.argmin(axis=1)] = True
                 if not home:
-                    ratio = apart / np.maximum(batch["bound"].to_numpy(float), 1e-12)[:, None]
-                    closest = ~closest & (np.vectorize(chi_square_share)(ratio) < sure)
+                    closest = ~closest & (apart <= limit * batch["bound"].to_numpy(float)[:, None])
                 query, block = np.nonzero(closest)
                 yield batch.iloc[query].assign(block=blocks[block])
 
         routed = queries.mapInPandas(route, "query_id long, vector array<float>, bound double, block long")
-        routed = stored(routed.withColumn("chunk", F.pmod(F.xxhash64("query_id"), F.lit(chunks))), "routes")
+        routed = stored(routed, "routes")
+        # A block is sent once for about every QUERIES queries that visit it.
+        chunks = routed.groupBy("block").agg(F.ceil(F.count("*") / QUERIES).alias("chunks"))
+        routed = routed.join(F.broadcast(chunks), "block").withColumn("chunk", F.pmod(F.xxhash64("query_id"), "chunks"))
         visits = routed.select(F.col("block").alias("to"), F.col("chunk").alias("part")).distinct()
         needed = index.select("block", "tree").join(visits, F.col("block") == F.col("to"))
 

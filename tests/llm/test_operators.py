@@ -55,7 +55,7 @@ def test_nearest_equals_brute_force(spark):
     vectors = random.normal(size=(300, 12)).astype(np.float32)
     vectors[100:160] = vectors[5]  # many equal vectors
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(500, None), (501, [0.0] * 12), (502, [float("nan")] * 12), (503, [None] * 12), rows[7]]
+    odd = [(500, None), (501, [0.0] * 12), (502, [float("nan")] * 12), (503, [None] * 12), rows[7], (504, [9.0] * 5)]
     df = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     got = neighbours.nearest(df, F.col("vec_id") % 20 == 0, k=5, sure=0.9999).orderBy("query_id", "rank").collect()
     products = vectors.astype(float) @ vectors.astype(float).T
@@ -81,6 +81,18 @@ def test_benchmark_passages(spark):
     assert sorted(r.doc_id or -1 for r in left.collect()) == [-1, 1, 3, 900]
 
 
+def test_neighbours_in_many_blocks(spark):
+    random = np.random.default_rng(4)
+    vectors = (random.normal(size=(4000, 16)) + 2 * random.normal(size=(8, 16))[np.arange(4000) % 8]).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = neighbours.nearest(df, F.col("vec_id") % 20 == 0, k=10, block=300).collect()
+    products = vectors.astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(products, -np.inf)
+    wanted = {(q, int(i)) for q in range(0, 4000, 20) for i in np.argsort(-products[q])[:10]}
+    assert len(got) == len(wanted)
+    assert len(wanted & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(wanted)
+
+
 def repeated_items(texts, items, least=0.8):
     """What a search of every window finds: (text, item, first word of the best window, similarity)."""
 
@@ -217,6 +229,30 @@ def test_personal_data(spark):
     assert clean[3].text == "reach my number 0 [IP]" and clean[3].key == "k" and clean[None].text is None
 
 
+def test_texts_with_very_many_numbers(spark):
+    # Made-up numbers and addresses.
+    parts = [f"é{n}é, " if n % 3 else f"u{n}@b.cd 10.0.0.{n % 300} " for n in range(100_000, 200_000)]
+    df = spark.createDataFrame([(i, "".join(parts[:n])) for i, n in enumerate((100_000, 2_000))], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.redact(df).collect()}
+    for r in personal_data.detect_personal_data(df).collect():
+        assert [tuple(s) for s in r.spans if s.kind != "id"] == plain_spans(r.text)
+        done, left = 0, []
+        for s in sorted(r.spans, key=lambda s: s.start):
+            left += [r.text[done : s.start], f"[{s.kind.upper()}]"]
+            done = s.end
+        assert clean[r.doc_id] == "".join(left) + r.text[done:]
+
+
+def test_candidates_overlap_no_known_kind(spark):
+    # Made-up numbers and addresses.
+    text = " ".join(f"a{n}b u{n}@b.cd-{n}_{n} 10.0.0.{n % 400}" for n in range(1000, 1300))
+    got = personal_data.find_personal_data(documents(spark, [text])).where("row.doc_id = 0").first()
+    known = {place for kind in personal_data.PATTERNS for s in got[kind] for place in range(s.start, s.end)}
+    runs = [m.span() for m in re.finditer(r"[\w-]*[0-9]{3}[\w-]*", text)]
+    assert [(s.start, s.end) for s in got.candidates] == [(a, b) for a, b in runs if known.isdisjoint(range(a, b))]
+    assert 300 <= len(got.candidates) < len(runs)
+
+
 def test_learnt_spans_are_broadcast_only_by_size(spark):
     df = documents(spark, ["made-up number +1 555 010 1000"])
     setting = "spark.sql.autoBroadcastJoinThreshold"
