@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ledgerlake import jobs
+from ledgerlake.operators.chain import later_minimum
 
 
 def plan(df):
@@ -13,3 +14,11 @@ def test_narrow_queries_read_no_payload(spark, smallest):
     for job in (jobs.tx_count_per_block, jobs.block_range_scan, jobs.tx_flatten, jobs.normalize_amounts, jobs.resolve_names_asof):
         text = plan(job(spark, smallest))
         assert "ReadSchema" in text and "payload" not in text, job.__name__
+
+
+def test_later_minimum_reads_each_arrival_once(spark):
+    """A frame that reaches to the end of its partition is read anew for each row."""
+    keys = spark.createDataFrame([(1, 5, 0), (2, 4, 0), (3, 6, 1)], "seq LONG, h LONG, b LONG")
+    found = later_minimum(keys)
+    assert "unboundedfollowing" not in plan(found)
+    assert sorted(r["seq"] for r in found.where("later_min is null or h < later_min").collect()) == [2, 3]
