@@ -359,6 +359,24 @@ def test_a_common_line_does_not_fill_one_task(spark, monkeypatch):
     assert {r.doc_id: r.n_removed for r in got if r.n_removed} == {0: len(texts[0]), 7: 300, 300: 300}
 
 
+def test_places_of_repeats_go_together(spark, monkeypatch):
+    """However many places the suffixes are dealt to, a task hands on few rows with where they stand."""
+    kept = {}
+
+    def keep(df, name):
+        kept[name] = stored(df, name)
+        return kept[name]
+
+    stored = repeats.stored
+    monkeypatch.setattr(repeats, "stored", keep)
+    monkeypatch.setattr(repeats, "PLACE_SUFFIXES", 10)
+    text = words(3, 400)
+    got = repeats.remove_repeats(documents(spark, [text, text + " end"]).coalesce(1)).collect()
+    assert {r.doc_id: r.n_removed for r in got if r.n_removed} == {0: len(text), 1: len(text)}
+    assert kept["marks"].where("marks is not null").count() > 3
+    assert kept["marks"].where("spots is not null").count() == 1
+
+
 def test_ranges_are_joined_by_text():
     rows = [(1, 5, 0, 200), (1, 5, 900, 1100), (1, 4, 150, 350), (1, 5, 200, 400), (2, 5, 0, 200), (1, 5, 10, 390)]
     found = repeats.joined_ranges(*np.array(rows).T)
