@@ -118,12 +118,11 @@ def parse_statement(line: str) -> Iterator[tuple[str, str, list[str | None]]]:
 
 
 def read_scripts(spark: SparkSession, path: str, tables: list[str]) -> DataFrame:
-    """``table, action, values``: the rows of the scripts, with escapes undone."""
-
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for line in batch["value"]:
-                yield pd.DataFrame(parse_statement(line), columns=["table", "action", "values"])
-
-    lines = spark.read.text([f"{path}/{table}" for table in tables])
-    return lines.mapInPandas(parse, "table string, action string, values array<string>")
+    """``table, action, values``: the rows of the scripts, with escapes undone.
+
+    Statements can be a megabyte long.  An RDD hands them to Python a few megabytes at a time, where a
+    pandas function would get thousands of statements at once, that is, whole files.
+    """
+    lines = spark.read.text([f"{path}/{table}" for table in tables]).rdd
+    rows = lines.flatMap(lambda line: parse_statement(line.value))
+    return spark.createDataFrame(rows, "table string, action string, values array<string>", verifySchema=False)

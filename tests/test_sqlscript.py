@@ -39,3 +39,12 @@ def test_long_rows_are_cut_into_statements(spark):
     rows = spark.range(2500).selectExpr("string(id) id", "'n' name", "'a' address", "id blockno", "'t' tx").coalesce(1)
     found = [r.value for r in sqlscript.statements("name", rows).collect()]
     assert [len(list(sqlscript.parse_statement(line))) for line in found] == [0, 1000, 1000, 500]
+
+
+def test_scripts_are_not_handed_over_as_whole_files(spark):
+    """A pandas function gets thousands of statements at once, each of up to a megabyte."""
+    path = tempfile.mkdtemp(prefix="scripts-") + "/out"
+    rows = spark.range(3).selectExpr("string(id) id", "'n' name", "'a' address", "id blockno", "'t' tx")
+    sqlscript.write_scripts(spark, {"name": rows}, path)
+    found = sqlscript.read_scripts(spark, path, ["name"])
+    assert "InPandas" not in found._jdf.queryExecution().executedPlan().toString() and found.count() == 3
