@@ -55,3 +55,12 @@ def test_type_name_and_cut(spark):
     got = [r[0] for r in df.select(enc.cut_utf8(F.col("s"), 50)).collect()]
     assert got[0] == "é" * 25
     assert got[1] == "a" + "é" * 24 + "�"
+
+
+def test_base58_of_many_values_at_once_equals_one_by_one(spark):
+    lengths = [1, 2, 3, 4, 5, 31, 32, 33, 37, 38, 64, 65]
+    values = [bytes((i * 7 + at * (i + 3)) % 256 for at in range(n)) for n in lengths for i in range(60)]
+    values += [b"\0" * zeros + b"\x01" * (32 - zeros) for zeros in range(33)] * 2 + [b"\xff" * 32, b"", None]
+    rows = spark.createDataFrame(list(enumerate(values)), "at INT, raw BINARY").coalesce(1)
+    found = {r.at: r.text for r in rows.select("at", enc.base58(F.col("raw")).alias("text")).collect()}
+    assert found == {at: None if raw is None else enc._base58(raw) for at, raw in enumerate(values)}
