@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from ledgerlake import jobs
 from ledgerlake.operators.chain import later_minimum
+from ledgerlake.plans.derive import derivation
 
 
 def plan(df):
@@ -22,3 +23,14 @@ def test_later_minimum_reads_each_arrival_once(spark):
     found = later_minimum(keys)
     assert "unboundedfollowing" not in plan(found)
     assert sorted(r["seq"] for r in found.where("later_min is null or h < later_min").collect()) == [2, 3]
+
+
+def test_wide_rows_are_grouped_once_for_each_table(spark, smallest):
+    """Looking up names must not build and shuffle all rows of a table again."""
+    d = derivation(spark, smallest)
+    try:
+        for table, wide in [("tx", "timestamp_ns"), ("token_transfer", "timestamp_ns"), ("block", "size")]:
+            lines = d.table(table)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+            assert len([line for line in lines if " Aggregate [" in line and wide in line]) == 1, table
+    finally:
+        d.release()
