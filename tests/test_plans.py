@@ -5,6 +5,7 @@ from __future__ import annotations
 from ledgerlake import jobs
 from ledgerlake.operators.chain import later_minimum
 from ledgerlake.plans.derive import derivation
+from ledgerlake.plans.store import setting
 
 
 def plan(df):
@@ -34,3 +35,14 @@ def test_wide_rows_are_grouped_once_for_each_table(spark, smallest):
             assert len([line for line in lines if " Aggregate [" in line and wide in line]) == 1, table
     finally:
         d.release()
+
+
+def test_cached_rows_take_few_partitions(spark, smallest):
+    """Many steps read the cached txs, each with a task for every partition."""
+    d = derivation(spark, smallest)
+    try:
+        with setting(spark, "spark.sql.shuffle.partitions", "40"):
+            assert d.decoded.count() > 0
+            assert d.decoded.rdd.getNumPartitions() < 10
+    finally:
+        d.release()
