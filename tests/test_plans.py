@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ledgerlake import jobs
 from ledgerlake.operators.chain import later_minimum
 from ledgerlake.plans.derive import derivation
 from ledgerlake.plans.store import setting
+from ledgerlake.sources.exports import read_blocks, read_export, settled_blocks
 
 
 def plan(df):
@@ -46,3 +49,13 @@ def test_cached_rows_take_few_partitions(spark, smallest):
             assert d.decoded.rdd.getNumPartitions() < 10
     finally:
         d.release()
+
+
+def test_settled_blocks_are_not_shuffled(spark, smallest):
+    arrivals = read_export(spark, smallest, "block_arrivals")
+    last = arrivals.select("seq", F.col("header.block_no").alias("h")).orderBy(F.desc("seq")).limit(3).checkpoint()
+    found = settled_blocks(arrivals, F.broadcast(last), read_blocks(spark, smallest))
+    assert "hashpartitioning" not in plan(found)
+    kept = {r["h"] for r in last.collect()}
+    exported = read_blocks(spark, smallest).where(~F.col("header.block_no").isin(kept)).count()
+    assert found.count() == last.count() + exported

@@ -2,6 +2,7 @@ import datetime
 import tempfile
 import uuid
 
+from ledgerlake.plans.loads import compare_stores
 from ledgerlake.plans.store import TableStore
 
 TS = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
@@ -73,3 +74,15 @@ def test_read_range_prunes_buckets_and_keeps_exact_heights(spark):
     plan = store.read_range("block", 12, 18)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(bucket" in plan and ">= 1)" in plan.split("PartitionFilters")[1]
     store.drop()
+
+
+def test_stores_are_compared_row_by_row(spark):
+    """Of five names one is only on the left, one only on the right, one differs, and one is null on both sides."""
+    left, right = _store(spark), _store(spark)
+    left.add("name", _names(spark, [("a", "n", "x", 1, "t"), ("b", "n", "x", 1, "t"), ("c", "n", "x", 1, "t"), ("e", None, None, 1, None)]))
+    right.add("name", _names(spark, [("b", "n", "x", 1, "t"), ("c", "n", "y", 1, "t"), ("d", "n", "x", 1, "t"), ("e", None, None, 1, None)]))
+    left.add("block", _blocks(spark, [1, 2]))
+    found = {r["table"]: tuple(r)[1:] for r in compare_stores(left, right).collect()}
+    assert found == {"block": (2, 0, 2), "tx": (0, 0, 0), "name": (4, 4, 3), "token": (0, 0, 0), "token_transfer": (0, 0, 0)}
+    left.drop()
+    right.drop()
